@@ -10,7 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens import schema as S
 from crashlens.plans import analyses as A
+from crashlens.plans import as_asked as W
+from crashlens.plans import profiles as P
+from crashlens.plans import quality as Q
+from crashlens.plans import reports as R
 from crashlens.sources.extracts import CrashExtracts
 
 
@@ -63,3 +68,215 @@ def insured_severe_no_property_damage(spark: SparkSession, folder: str) -> DataF
 def speeding_makes_top_colours_states(spark: SparkSession, folder: str) -> DataFrame:
     x = _x(spark, folder)
     return A.speeding_makes_top_colours_states(x.charges, x.persons, x.units)
+
+
+# Profiles of units, persons and charges.
+def crash_casualty_summary(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return P.crash_casualty_summary(x.units, x.persons)
+
+
+def make_casualty_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return P.make_casualty_ranking(_x(spark, folder).units)
+
+
+def plate_state_unit_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return P.plate_state_unit_ranking(_x(spark, folder).units)
+
+
+def colour_unit_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return P.colour_unit_ranking(_x(spark, folder).units)
+
+
+def hit_and_run_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    return P.hit_and_run_by_make(_x(spark, folder).units)
+
+
+def body_style_death_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return P.body_style_death_rate(_x(spark, folder).units)
+
+
+def airbag_severity_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return P.airbag_severity_matrix(_x(spark, folder).persons)
+
+
+def unlicensed_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return P.unlicensed_share_by_state(_x(spark, folder).persons)
+
+
+def speeding_charges_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return P.speeding_charges_by_make(x.charges, x.units)
+
+
+def hazmat_driver_fatal_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return P.hazmat_driver_fatal_crashes(x.endorsements, x.units)
+
+
+def driver_age_band_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return P.driver_age_band_severity(_x(spark, folder).persons)
+
+
+def top_charge_per_make(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return P.top_charge_per_make(x.charges, x.units)
+
+
+def damage_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return P.damage_level_distribution(_x(spark, folder).units)
+
+
+def crash_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return P.crash_join_fanout(x.units, x.persons, x.charges)
+
+
+def units_per_crash_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return P.units_per_crash_histogram(_x(spark, folder).units)
+
+
+def normalised_make_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return P.normalised_make_counts(_x(spark, folder).units)
+
+
+def repeat_vehicle_vins(spark: SparkSession, folder: str) -> DataFrame:
+    return P.repeat_vehicle_vins(_x(spark, folder).units)
+
+
+def interlock_alcohol_units(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return P.interlock_alcohol_units(x.restrictions, x.units)
+
+
+def severe_insured_crashes_without_damage_entry(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return P.severe_insured_crashes_without_damage_entry(x.units, x.damages)
+
+
+# Data quality.
+def unit_rows_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.unit_rows_deduplicated(_x(spark, folder).units)
+
+
+def unit_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.unit_key_conflicts(_x(spark, folder).units)
+
+
+def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return Q.column_quality_profile({name: x.table(name) for name in S.ALL_TABLES})
+
+
+def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return Q.orphan_child_rows(x.units, x.persons, x.charges, x.damages, x.endorsements, x.restrictions)
+
+
+def units_without_driver(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return Q.units_without_driver(x.units, x.persons)
+
+
+def crash_report_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return Q.crash_report_coverage(x.units, x.reports)
+
+
+def invalid_driver_zips(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.invalid_driver_zips(_x(spark, folder).persons)
+
+
+def injury_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.injury_total_mismatches(_x(spark, folder).units)
+
+
+# The questions as worded.
+def killed_male_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return W.killed_male_crashes(_x(spark, folder).persons)
+
+
+def own_driver_fatal_no_airbag_makes(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return W.own_driver_fatal_no_airbag_makes(x.units, x.persons)
+
+
+def licensed_hit_and_run_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return W.licensed_hit_and_run_vehicles(x.units, x.persons)
+
+
+def female_free_crash_states(spark: SparkSession, folder: str) -> DataFrame:
+    return W.female_free_crash_states(_x(spark, folder).persons)
+
+
+def own_driver_top_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return W.own_driver_top_ethnicity(x.units, x.persons)
+
+
+def alcohol_crash_zips_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return W.alcohol_crash_zips_distinct(x.units, x.persons)
+
+
+def severe_no_property_crash_count(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return W.severe_no_property_crash_count(x.damages, x.units)
+
+
+def speeding_offence_makes(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return W.speeding_offence_makes(x.charges, x.persons, x.units)
+
+
+# Crash report versions.
+def crash_report_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return R.latest_reports(_x(spark, folder).reports)
+
+
+def crash_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    return R.report_history(_x(spark, folder).reports)
+
+
+def crash_reports_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return R.reports_as_of(_x(spark, folder).reports)
+
+
+def weekly_county_crash_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return R.weekly_county_crash_windows(_x(spark, folder).reports)
+
+
+def hourly_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return R.hourly_weekday_profile(_x(spark, folder).reports)
+
+
+def report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return R.report_lag_quantiles(_x(spark, folder).reports)
+
+
+def severity_amendments(spark: SparkSession, folder: str) -> DataFrame:
+    return R.severity_amendments(_x(spark, folder).reports)
+
+
+def county_death_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return R.county_death_ranking(x.units, x.reports)
+
+
+def alcohol_crashes_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return R.alcohol_crashes_by_county(x.units, x.reports)
+
+
+def speed_limit_fatal_share(spark: SparkSession, folder: str) -> DataFrame:
+    return R.speed_limit_fatal_share(_x(spark, folder).reports)
+
+
+def late_report_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return R.late_report_summary(_x(spark, folder).reports)
+
+
+def pedestrian_deaths_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return R.pedestrian_deaths_by_city(x.units, x.reports)
