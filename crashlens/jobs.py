@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens import schema as S
 from crashlens.plans import analyses as A
 from crashlens.plans import as_asked as W
+from crashlens.plans import exploration as X
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import reports as R
@@ -280,3 +281,24 @@ def late_report_summary(spark: SparkSession, folder: str) -> DataFrame:
 def pedestrian_deaths_by_city(spark: SparkSession, folder: str) -> DataFrame:
     x = _x(spark, folder)
     return R.pedestrian_deaths_by_city(x.units, x.reports)
+
+
+# Exploration: sketches, samples, VIN links, hot spots.
+def approx_distinct_vins_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_distinct_vins_by_make(_x(spark, folder).units)
+
+
+def frequent_charge_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return X.frequent_charge_texts(_x(spark, folder).charges)
+
+
+def stratified_unit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return X.stratified_unit_sample(_x(spark, folder).units)
+
+
+def vin_linked_crash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return X.vin_linked_crash_groups(_x(spark, folder).units)
+
+
+def crash_location_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return X.crash_location_clusters(_x(spark, folder).reports)

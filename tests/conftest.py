@@ -1,4 +1,5 @@
 import os
+
 import sys
 import tempfile
 from pathlib import Path
