@@ -14,6 +14,7 @@ from crashlens import schema as S
 from crashlens.plans import analyses as A
 from crashlens.plans import as_asked as W
 from crashlens.plans import exploration as X
+from crashlens.plans import models as M
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import reports as R
@@ -302,3 +303,18 @@ def vin_linked_crash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def crash_location_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return X.crash_location_clusters(_x(spark, folder).reports)
+
+
+# Models scored on held-out crashes.
+def fatality_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return M.fatality_risk_model(x.persons, x.units)
+
+
+def hit_and_run_model(spark: SparkSession, folder: str) -> DataFrame:
+    return M.hit_and_run_model(_x(spark, folder).units)
+
+
+def crash_severity_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return M.crash_severity_classifier(x.reports, x.units, x.persons)
