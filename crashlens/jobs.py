@@ -18,7 +18,9 @@ from crashlens.plans import models as M
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import reports as R
+from crashlens.session import job_folder
 from crashlens.sources.extracts import CrashExtracts
+from crashlens.streaming import report_streams as RS
 
 
 def _x(spark: SparkSession, folder: str) -> CrashExtracts:
@@ -318,3 +320,35 @@ def hit_and_run_model(spark: SparkSession, folder: str) -> DataFrame:
 def crash_severity_classifier(spark: SparkSession, folder: str) -> DataFrame:
     x = _x(spark, folder)
     return M.crash_severity_classifier(x.reports, x.units, x.persons)
+
+
+# Streams over the extract folder; state lives in the session's shared work folder.
+def _stream_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
+    base = job_folder(spark, job, folder)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def unit_extract_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "unit_extract_stream_ingest", folder)
+    return RS.ingest_unit_extracts(spark, folder, target, checkpoint, f"{S.UNITS}.parquet")
+
+
+def report_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "report_stream_dedup", folder)
+    return RS.dedup_report_stream(spark, folder, target, checkpoint, f"{S.REPORTS}.parquet")
+
+
+def crash_report_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "crash_report_stream_upsert", folder)
+    return RS.upsert_report_stream(spark, folder, target, checkpoint, f"{S.REPORTS}.parquet")
+
+
+def daily_crash_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "daily_crash_counts_stream", folder)
+    return RS.daily_crash_counts(spark, folder, target, checkpoint, f"{S.REPORTS}.parquet")
+
+
+def hit_and_run_weekly_stream(spark: SparkSession, folder: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "hit_and_run_weekly_stream", folder)
+    units = _x(spark, folder).units
+    return RS.weekly_hit_and_run_counts(spark, folder, units, target, checkpoint, f"{S.REPORTS}.parquet")

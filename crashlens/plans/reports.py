@@ -117,7 +117,8 @@ def weekly_county_crash_windows(reports: DataFrame) -> DataFrame:
 
 HOURLY_WEEKDAY_PROFILE_SQL = f"""
 WITH {_LATEST_CTE}
-SELECT CAST(isodow(crash_ts) AS INTEGER) AS day_of_week, CAST(hour(crash_ts) AS INTEGER) AS hour,
+SELECT CAST((floor(epoch_us(crash_ts) / 86400000000) + 3) % 7 + 1 AS INTEGER) AS day_of_week,
+       CAST(floor(epoch_us(crash_ts) / 3600000000) % 24 AS INTEGER) AS hour,
        count(DISTINCT crash_id) AS crashes
 FROM latest WHERE crash_ts IS NOT NULL GROUP BY 1, 2
 """
@@ -251,7 +252,8 @@ def speed_limit_fatal_share(reports: DataFrame) -> DataFrame:
 
 LATE_REPORT_SUMMARY_SQL = """
 WITH v AS (SELECT DISTINCT crash_id, report_version, crash_ts, received_ts FROM crash_reports WHERE crash_ts IS NOT NULL)
-SELECT strftime(crash_ts, '%Y-%m') AS crash_month, count(*) AS versions,
+SELECT strftime(DATE '1970-01-01' + CAST(floor(epoch_us(crash_ts) / 86400000000) AS INTEGER), '%Y-%m') AS crash_month,
+       count(*) AS versions,
        count(*) FILTER (WHERE epoch_us(received_ts) - epoch_us(crash_ts) > CAST(2592000000000 AS BIGINT)) AS late_versions,
        CAST(count(*) FILTER (WHERE epoch_us(received_ts) - epoch_us(crash_ts) > CAST(2592000000000 AS BIGINT)) AS DOUBLE) / count(*) AS late_share
 FROM v GROUP BY 1
