@@ -17,8 +17,10 @@ from crashlens.plans import exploration as X
 from crashlens.plans import models as M
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
+from crashlens.plans import report_job
 from crashlens.plans import reports as R
 from crashlens.session import job_folder
+from crashlens.sources import sinks
 from crashlens.sources.extracts import CrashExtracts
 from crashlens.streaming import report_streams as RS
 
@@ -352,3 +354,21 @@ def hit_and_run_weekly_stream(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _stream_dirs(spark, "hit_and_run_weekly_stream", folder)
     units = _x(spark, folder).units
     return RS.weekly_hit_and_run_counts(spark, folder, units, target, checkpoint, f"{S.REPORTS}.parquet")
+
+
+# Writing results.
+# Read back, the exported table equals the damage extract as a bag of rows.
+SINGLE_FILE_EXPORT_SQL = "SELECT * FROM crash_damages"
+
+
+def single_file_export(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFrame:
+    """The damage extract written as one part file in ``fmt`` and read back."""
+    damages = _x(spark, folder).damages
+    return sinks.export_table(spark, damages, f"{job_folder(spark, 'single_file_export', folder)}/{fmt}", fmt)
+
+
+def crash_analysis_report(spark: SparkSession, folder: str, fmt: str = "csv") -> DataFrame:
+    """Run the ten analyses, write each to its own folder, return rows written per analysis."""
+    x = _x(spark, folder)
+    run = report_job.run_report(x, job_folder(spark, "crash_analysis_report", folder), fmt)
+    return report_job.report_table(x, run)

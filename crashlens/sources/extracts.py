@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens import schema as S
+from crashlens.sources.sinks import CSV_READ_OPTIONS
 
 
 class MissingColumnsError(ValueError):
@@ -56,24 +57,16 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(df, S.SCHEMAS[name], name)
 
 
-def read_csv_extract(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One comma-separated extract with a header, bound by name, typed by declaration.
 
-    Every field is read as text (no inference), empty unquoted fields are NULL,
-    quoted text keeps its commas, quotes and outer blanks, and doubled quotes
-    inside a quoted field stand for one quote.
+    Every field is read as text (no inference). An empty unquoted field is
+    NULL, a quoted empty field is empty text, quoted text keeps its commas,
+    quotes and outer blanks, and doubled quotes inside a quoted field stand
+    for one quote. Declared numeric columns are cast afterwards, so a junk
+    counter becomes NULL rather than turning the column into text.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    raw = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
     return conform(raw, S.SCHEMAS[name], name)
 
 
