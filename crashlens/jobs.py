@@ -372,3 +372,7 @@ def crash_analysis_report(spark: SparkSession, folder: str, fmt: str = "csv") ->
     x = _x(spark, folder)
     run = report_job.run_report(x, job_folder(spark, "crash_analysis_report", folder), fmt)
     return report_job.report_table(x, run)
+
+
+def unit_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.unit_rows_quarantine(_x(spark, folder).units)

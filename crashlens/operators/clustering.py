@@ -39,14 +39,16 @@ def kmeans_2d(
     y: str,
     k: int,
     seed: int = 7,
-    max_rounds: int = 500,
+    max_rounds: int = 1000,
     tolerance: float = 1e-12,
 ) -> DataFrame:
     """Cluster ``points`` on (x, y); adds ``cluster`` (int) and the centre columns ``centre_x``, ``centre_y``."""
     pts = points.persist()
+    assembled = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(pts).select("_features").persist()
     try:
-        assembled = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(pts)
-        model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=50, tol=0.0).fit(assembled)
+        # tol=0: Spark ML iterates until no centre moves, so the checks below
+        # usually confirm the partition in a single pass.
+        model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=max_rounds, tol=0.0).fit(assembled)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
         while len(centres) < k:
             centres.append(centres[-1])
@@ -85,4 +87,5 @@ def kmeans_2d(
         labelled = final.select(*points.columns, F.col("_near.i").cast("int").alias("cluster"))
         return labelled.join(F.broadcast(means), "cluster")
     finally:
+        assembled.unpersist()
         pts.unpersist()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from crashlens import schema as S
 from crashlens.functions import labels as L
 from crashlens.plans.reports import latest_reports
+from crashlens.session import ensure_checkpoint_dir
 
 HOLDOUT_MODULUS = 5
 
@@ -58,6 +59,17 @@ def _log_loss(p: Column, y: Column) -> Column:
     return -(y * F.log(q) + (1 - y) * F.log(1 - q))
 
 
+def _materialised(examples: DataFrame) -> DataFrame:
+    """Write the examples once to the checkpoint folder; the fits then read that copy.
+
+    Each example set is scanned several times (probe fit, validation, full fit,
+    scoring); a reliable checkpoint also cuts the lineage, so a lost executor
+    re-reads the saved examples instead of recomputing the aggregations.
+    """
+    ensure_checkpoint_dir(examples.sparkSession)
+    return examples.checkpoint(eager=True)
+
+
 def _one_standard_error_choice(losses: list, spreads: list, n: int) -> float:
     """Smallest blend weight whose loss is within one standard error of the best.
 
@@ -82,6 +94,7 @@ def _fit_and_score(
     crashes. When the attributes carry no signal the weight goes to 0 and the
     scores fall back to the base rate, which is never worse than guessing it.
     """
+    examples = _materialised(examples)
     train = examples.where(~is_holdout())
     fit_part = train.where(~is_validation())
     check_part = train.where(is_validation())
@@ -277,7 +290,7 @@ def crash_severity_classifier(reports: DataFrame, units: DataFrame, persons: Dat
     weight that predicts a validation tenth of the training crashes best, so
     without signal the prediction is the most frequent class.
     """
-    examples = severity_examples(reports, units, persons)
+    examples = _materialised(severity_examples(reports, units, persons))
     train = examples.where(~is_holdout())
     indexer = StringIndexer(inputCol="crash_sev_id", outputCol="label").fit(train)
     classes = indexer.labels

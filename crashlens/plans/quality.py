@@ -240,3 +240,16 @@ def injury_total_mismatches(units: DataFrame) -> DataFrame:
     return units.where(complete & (F.col("tot_injry_cnt").cast("long") != total)).select(
         "crash_id", "unit_nbr", "tot_injry_cnt", total.cast("int").alias("component_sum")
     )
+
+
+UNIT_ROWS_QUARANTINE_SQL = """
+SELECT d.* FROM (SELECT DISTINCT * FROM crash_units) d
+JOIN (SELECT crash_id, unit_nbr FROM (SELECT DISTINCT * FROM crash_units) x
+      GROUP BY crash_id, unit_nbr HAVING count(*) > 1) k
+  ON d.crash_id = k.crash_id AND d.unit_nbr = k.unit_nbr
+"""
+
+
+def unit_rows_quarantine(units: DataFrame) -> DataFrame:
+    """Every distinct row of unit keys whose rows disagree."""
+    return split_unit_rows(units)[1]

@@ -30,6 +30,7 @@ CASES = [
     ("severe_insured_crashes_without_damage_entry", P.SEVERE_INSURED_CRASHES_WITHOUT_DAMAGE_ENTRY_SQL, False),
     ("unit_rows_deduplicated", Q.UNIT_ROWS_DEDUPLICATED_SQL, False),
     ("unit_key_conflicts", Q.UNIT_KEY_CONFLICTS_SQL, False),
+    ("unit_rows_quarantine", Q.UNIT_ROWS_QUARANTINE_SQL, False),
     ("orphan_child_rows", Q.ORPHAN_CHILD_ROWS_SQL, False),
     ("units_without_driver", Q.UNITS_WITHOUT_DRIVER_SQL, False),
     ("crash_report_coverage", Q.CRASH_REPORT_COVERAGE_SQL, False),
