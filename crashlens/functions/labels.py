@@ -69,7 +69,7 @@ def valid_licence(c: str | Column = "drvr_lic_type_id") -> Column:
 def severe_damage_text(c: str | Column) -> Column:
     """Damage scale above level 4 in plain text order, sentinels excluded.
 
-    Text order is deliberate: it is how the original rule compares, so
+    Text order is deliberate: it is how the standard rule compares, so
     'UNKNOWN' passes and 'DAMAGED 10' does not.
     """
     value = col(c)

@@ -29,7 +29,7 @@ def _x(spark: SparkSession, folder: str) -> CrashExtracts:
     return CrashExtracts(spark, folder)
 
 
-# The ten analyses, as originally coded.
+# The ten standard analyses.
 def multi_male_crashes(spark: SparkSession, folder: str) -> DataFrame:
     return A.multi_male_crashes(_x(spark, folder).persons)
 

@@ -1,6 +1,6 @@
-"""The crash questions as worded, rather than as the original job computes them.
+"""The crash questions as worded, rather than by the standard analyses' definitions.
 
-Where the original pairs every unit with every person of a crash, these
+Where the standard analyses pair every unit with every person of a crash, these
 readings pair a unit with its *own* driver (the person row with the same
 crash and unit number) and count distinct vehicles, persons or crashes
 instead of row combinations. Joins are therefore on the unit key, which

@@ -137,7 +137,7 @@ UNIT_KEY = ("crash_id", "unit_nbr")
 PERSON_KEY = ("crash_id", "unit_nbr", "prsn_nbr")
 REPORT_KEY = ("crash_id", "report_version")
 
-# Labels compared as exact text, as the original analyses do.
+# Labels the analyses compare as exact text.
 GENDER_MALE = "MALE"
 GENDER_FEMALE = "FEMALE"
 INJURY_KILLED = "KILLED"
