@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 # The per-task summary functions travel with the job, so executors need no
 # installed copy of this package.
@@ -72,12 +73,30 @@ def approx_distinct(c: str | Column, rsd: float = 0.01) -> Column:
     return F.approx_count_distinct(c, rsd=rsd)
 
 
+def row_uniform(df: DataFrame, seed: int) -> Column:
+    """A pseudo-random number in [0, 1) per row, fixed by the row's place in its file.
+
+    For file scans the number hashes the seed with the file name and the row's
+    index in that file, so it does not depend on how the scan is split into
+    partitions, and repeated copies of a row draw independently. Other
+    DataFrames fall back to Spark's seeded ``rand``.
+    """
+    try:
+        df.select("_metadata.file_name", "_metadata.row_index").schema
+    except AnalysisException:
+        return F.rand(seed)
+    bits = F.pmod(
+        F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1 << 53)
+    )
+    return bits.cast("double") / float(1 << 53)
+
+
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
     Applied to the scan, this is a stratified sample with the same fraction in
     every stratum: each stratum of ``n`` rows yields Binomial(n, fraction)
-    rows. It needs no shuffle, and the same input files with the same seed give
-    the same rows.
+    rows. It needs no shuffle, and the same files with the same seed give the
+    same rows.
     """
-    return df.where(F.rand(seed) < F.lit(fraction))
+    return df.where(row_uniform(df, seed) < F.lit(fraction))
