@@ -107,13 +107,13 @@ def _profile_one(name: str, df: DataFrame) -> DataFrame:
         F.count("value").alias("distinct_values"),
         F.coalesce(F.sum(F.when(sentinel, F.col("_n"))), F.lit(0)).alias("sentinels"),
     )
-    return stats.select(
+    # Every column appears, with zero counts when the table has no rows.
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    complete = F.broadcast(columns).join(stats, "column_name", "left")
+    return complete.select(
         F.lit(name).alias("table_name"),
         "column_name",
-        F.col("rows").cast("long").alias("rows"),
-        F.col("nulls").cast("long").alias("nulls"),
-        F.col("distinct_values").cast("long").alias("distinct_values"),
-        F.col("sentinels").cast("long").alias("sentinels"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values", "sentinels")],
     )
 
 

@@ -203,3 +203,17 @@ def test_normalised_makes_merge_case_and_blanks(spark):
     u = units(spark, [{"crash_id": i, "unit_nbr": 1, "veh_make_id": m} for i, m in enumerate(makes)])
     got = sorted(tuple(r) for r in P.normalised_make_counts(u).collect())
     assert got == [("AVANTO", 4), ("NA", 1)]
+
+
+def test_column_profile_lists_columns_of_empty_tables(spark):
+    from crashlens.plans import quality as Q
+
+    empty = table(spark, S.DAMAGE_SCHEMA, [])
+    filled = table(spark, S.DAMAGE_SCHEMA, [{"crash_id": 1, "damaged_property": "NA"}, {"crash_id": 1}])
+    got = sorted(tuple(r) for r in Q.column_quality_profile({"empty": empty, "filled": filled}).collect())
+    assert got == [
+        ("empty", "crash_id", 0, 0, 0, 0),
+        ("empty", "damaged_property", 0, 0, 0, 0),
+        ("filled", "crash_id", 2, 0, 1, 0),
+        ("filled", "damaged_property", 2, 1, 1, 1),
+    ]
