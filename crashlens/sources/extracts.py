@@ -1,7 +1,6 @@
 """Readers for the crash extracts.
 
-Parquet extracts are read with their own schema and conformed to the declared
-one by column name. Comma-separated extracts are read as text, bound by header
+Parquet extracts are read with their declared schema, bound by column name. Comma-separated extracts are read as text, bound by header
 name and cast to the declared types, so a file with reordered or extra columns
 loads the same table and a counter holding junk becomes NULL instead of turning
 the whole column into text.
@@ -52,9 +51,13 @@ def conform(df: DataFrame, declared: T.StructType, table: str = "extract") -> Da
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet extract, conformed to its declared schema."""
-    df = spark.read.parquet(extract_path(folder, name))
-    return conform(df, S.SCHEMAS[name], name)
+    """One Parquet extract read with its declared schema.
+
+    Declaring the schema binds columns by name and skips footer inference, so
+    building a query over the extract starts no Spark job.
+    """
+    declared = S.SCHEMAS[name]
+    return conform(spark.read.schema(declared).parquet(extract_path(folder, name)), declared, name)
 
 
 def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
