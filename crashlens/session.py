@@ -53,6 +53,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
-    """Stable folder for ``job`` over the given inputs, so a rerun resumes it."""
-    digest = hashlib.sha1("|".join(identity).encode()).hexdigest()[:16]
+    """Stable folder for ``job`` over the given inputs, so a rerun resumes it.
+
+    The library version is part of the name, so state written by a release
+    with a different plan is never resumed.
+    """
+    from crashlens import __version__
+
+    digest = hashlib.sha1("|".join((__version__, *identity)).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/crashlens/{job}/{digest}"
