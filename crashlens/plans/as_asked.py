@@ -50,7 +50,7 @@ def own_driver_fatal_no_airbag_makes(units: DataFrame, persons: DataFrame, k: in
     """Top makes of units whose own driver died with an undeployed airbag, each unit once."""
     dead = persons.where(
         (F.col("prsn_injry_sev_id") == S.INJURY_KILLED) & (F.col("prsn_airbag_id") == S.AIRBAG_NOT_DEPLOYED)
-    ).select(*_UNIT_KEY)
+    ).select(*_UNIT_KEY).distinct()
     makes = units.where(F.col("veh_make_id") != S.MAKE_NOT_AVAILABLE).select(*_UNIT_KEY, "veh_make_id").distinct()
     counted = makes.join(dead, _UNIT_KEY, "left_semi").groupBy("veh_make_id").agg(F.count("*").alias("count"))
     return ranking.top_k(counted, ranking.measure_order(["count"], ["veh_make_id"]), k)
@@ -67,7 +67,7 @@ WHERE u.veh_hnr_fl = 'Y'
 def licensed_hit_and_run_vehicles(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Hit-and-run vehicles whose own driver holds a valid licence, each once."""
     fled = units.where(F.col("veh_hnr_fl") == S.HIT_AND_RUN_YES).select(*_UNIT_KEY).distinct()
-    licensed = persons.where(L.valid_licence()).select(*_UNIT_KEY)
+    licensed = persons.where(L.valid_licence()).select(*_UNIT_KEY).distinct()
     return fled.join(licensed, _UNIT_KEY, "left_semi")
 
 
@@ -81,13 +81,16 @@ GROUP BY drvr_lic_state_id ORDER BY crashes DESC, drvr_lic_state_id
 
 def female_free_crash_states(persons: DataFrame) -> DataFrame:
     """Licence states ranked by distinct crashes in which no person is female."""
-    female = persons.where(F.col("prsn_gndr_id") == S.GENDER_FEMALE).select("crash_id")
-    kept = persons.join(female, "crash_id", "left_anti").where(
-        F.col("drvr_lic_state_id").isNotNull() & ~F.col("drvr_lic_state_id").isin(*S.LICENCE_STATE_SENTINELS)
+    female = persons.where(F.col("prsn_gndr_id") == S.GENDER_FEMALE).select("crash_id").distinct()
+    states = (
+        persons.where(
+            F.col("drvr_lic_state_id").isNotNull() & ~F.col("drvr_lic_state_id").isin(*S.LICENCE_STATE_SENTINELS)
+        )
+        .select("drvr_lic_state_id", "crash_id")
+        .distinct()
     )
     counted = (
-        kept.select("drvr_lic_state_id", "crash_id")
-        .distinct()
+        states.join(female, "crash_id", "left_anti")
         .groupBy("drvr_lic_state_id")
         .agg(F.count("*").alias("crashes"))
     )
@@ -139,8 +142,12 @@ GROUP BY p.drvr_zip ORDER BY crashes DESC, p.drvr_zip LIMIT 5
 
 def alcohol_crash_zips_distinct(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     """Top driver ZIPs by distinct crashes where the driver's own unit lists alcohol."""
-    alcohol = units.where(L.contains_any(["contrib_factr_1_id", "contrib_factr_2_id"], S.ALCOHOL)).select(*_UNIT_KEY)
-    drivers = persons.where(F.col("drvr_zip").isNotNull()).select(*_UNIT_KEY, "drvr_zip")
+    alcohol = (
+        units.where(L.contains_any(["contrib_factr_1_id", "contrib_factr_2_id"], S.ALCOHOL))
+        .select(*_UNIT_KEY)
+        .distinct()
+    )
+    drivers = persons.where(F.col("drvr_zip").isNotNull()).select(*_UNIT_KEY, "drvr_zip").distinct()
     counted = (
         drivers.join(alcohol, _UNIT_KEY, "left_semi")
         .select("drvr_zip", "crash_id")
@@ -166,7 +173,7 @@ def severe_no_property_crash_count(damages: DataFrame, units: DataFrame) -> Data
         [L.damage_level(c) > S.DAMAGE_LEVEL_FLOOR for c in ("veh_dmag_scl_1_id", "veh_dmag_scl_2_id")]
     )
     severe = units.where((F.col("fin_resp_type_id") == S.INSURED) & level_ok).select("crash_id").distinct()
-    none = damages.where(F.col("damaged_property") == S.NO_PROPERTY_DAMAGE).select("crash_id")
+    none = damages.where(F.col("damaged_property") == S.NO_PROPERTY_DAMAGE).select("crash_id").distinct()
     return severe.join(none, "crash_id", "left_semi").agg(F.count("*").alias("crashes"))
 
 
@@ -204,12 +211,8 @@ def offence_states(charges: DataFrame, units: DataFrame, k: int = 25) -> DataFra
         .select(*_UNIT_KEY, "veh_lic_state_id")
         .distinct()
     )
-    counted = (
-        charges.select(*_UNIT_KEY)
-        .join(states, _UNIT_KEY)
-        .groupBy("veh_lic_state_id")
-        .agg(F.count("*").alias("charges"))
-    )
+    per_unit = charges.groupBy(*_UNIT_KEY).agg(F.count("*").alias("_n"))
+    counted = per_unit.join(states, _UNIT_KEY).groupBy("veh_lic_state_id").agg(F.sum("_n").alias("charges"))
     return ranking.top_k(counted, ranking.measure_order(["charges"], ["veh_lic_state_id"]), k)
 
 
@@ -217,8 +220,8 @@ def speeding_offence_makes(charges: DataFrame, persons: DataFrame, units: DataFr
     """Top makes of speeding-charged units with licensed own drivers, top colours and offence states."""
     colours = F.broadcast(top_colours(units).select("veh_color_id"))
     states = F.broadcast(offence_states(charges, units).select("veh_lic_state_id"))
-    speeding = charges.where(L.contains_ignore_case("charge", "speed")).select(*_UNIT_KEY)
-    licensed = persons.where(L.valid_licence()).select(*_UNIT_KEY)
+    speeding = charges.where(L.contains_ignore_case("charge", "speed")).select(*_UNIT_KEY).distinct()
+    licensed = persons.where(L.valid_licence()).select(*_UNIT_KEY).distinct()
     eligible = (
         units.where(F.col("veh_make_id") != S.MAKE_NOT_AVAILABLE)
         .join(colours, "veh_color_id", "left_semi")

@@ -174,10 +174,16 @@ GROUP BY u.veh_make_id
 
 def speeding_charges_by_make(charges: DataFrame, units: DataFrame) -> DataFrame:
     """Speeding-related charge rows per make of the charged unit (once per distinct make)."""
-    speeding = charges.where(L.contains_ignore_case("charge", "speed")).select(*S.UNIT_KEY)
+    # Charges are counted per unit first, so many copies of one charge row meet
+    # the unit's makes as a single counted row.
+    speeding = (
+        charges.where(L.contains_ignore_case("charge", "speed"))
+        .groupBy(*S.UNIT_KEY)
+        .agg(F.count("*").alias("_n"))
+    )
     makes = units.where(F.col("veh_make_id").isNotNull()).select(*S.UNIT_KEY, "veh_make_id").distinct()
     joined = speeding.join(makes, list(S.UNIT_KEY))
-    return joined.groupBy("veh_make_id").agg(F.count("*").alias("speeding_charges"))
+    return joined.groupBy("veh_make_id").agg(F.sum("_n").alias("speeding_charges"))
 
 
 HAZMAT_DRIVER_FATAL_CRASHES_SQL = """
@@ -333,7 +339,7 @@ ALCOHOL_FACTORS = ["contrib_factr_1_id", "contrib_factr_2_id", "contrib_factr_p1
 def interlock_alcohol_units(restrictions: DataFrame, units: DataFrame) -> DataFrame:
     """Units with an alcohol-related factor whose driver must use an ignition interlock."""
     interlock = restrictions.where(F.col("drvr_lic_restric_id") == S.INTERLOCK).select(*S.UNIT_KEY).distinct()
-    alcohol = units.where(L.contains_any_ignore_case(ALCOHOL_FACTORS, "alcohol")).select(*S.UNIT_KEY)
+    alcohol = units.where(L.contains_any_ignore_case(ALCOHOL_FACTORS, "alcohol")).select(*S.UNIT_KEY).distinct()
     return interlock.join(alcohol, list(S.UNIT_KEY), "left_semi")
 
 
@@ -349,6 +355,6 @@ GROUP BY crash_id
 
 def severe_insured_crashes_without_damage_entry(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Crashes with a severe insured unit but no property-damage row at all."""
-    severe = severe_insured_units(units).select(*S.UNIT_KEY)
-    orphaned = severe.join(damages.select("crash_id"), "crash_id", "left_anti")
-    return orphaned.distinct().groupBy("crash_id").agg(F.count("*").alias("qualifying_units"))
+    severe = severe_insured_units(units).select(*S.UNIT_KEY).distinct()
+    orphaned = severe.join(damages.select("crash_id").distinct(), "crash_id", "left_anti")
+    return orphaned.groupBy("crash_id").agg(F.count("*").alias("qualifying_units"))

@@ -151,11 +151,14 @@ FROM crash_damages c
 
 
 def _orphans(name: str, child: DataFrame, parents: DataFrame, key: list[str]) -> DataFrame:
+    # Child rows are counted per key before the join, so copies of one key
+    # reach the join as a single row.
+    counted = child.groupBy(*key).agg(F.count("*").alias("_n"))
     hit = parents.select(*key).distinct().withColumn("_hit", F.lit(True))
-    tagged = child.select(*key).join(hit, key, "left")
+    tagged = counted.join(hit, key, "left")
     return tagged.agg(
-        F.count("*").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), 1)), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
     ).select(F.lit(name).alias("table_name"), "rows", "orphan_rows")
 
 
@@ -188,7 +191,7 @@ WHERE NOT EXISTS (SELECT 1 FROM crash_persons p WHERE p.crash_id = u.crash_id AN
 def units_without_driver(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Unit keys with no primary-person row."""
     keys = units.select(*S.UNIT_KEY).distinct()
-    return keys.join(persons.select(*S.UNIT_KEY), list(S.UNIT_KEY), "left_anti")
+    return keys.join(persons.select(*S.UNIT_KEY).distinct(), list(S.UNIT_KEY), "left_anti")
 
 
 CRASH_REPORT_COVERAGE_SQL = """

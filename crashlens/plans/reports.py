@@ -225,7 +225,7 @@ GROUP BY l.cnty_nm
 
 def alcohol_crashes_by_county(units: DataFrame, reports: DataFrame) -> DataFrame:
     """Distinct alcohol-related crashes per county of the current report."""
-    alcohol = units.where(L.contains_any_ignore_case(ALCOHOL_FACTORS, "alcohol")).select("crash_id")
+    alcohol = units.where(L.contains_any_ignore_case(ALCOHOL_FACTORS, "alcohol")).select("crash_id").distinct()
     current = latest_reports(reports).select("crash_id", "cnty_nm")
     return current.join(alcohol, "crash_id", "left_semi").groupBy("cnty_nm").agg(F.count("*").alias("crashes"))
 
