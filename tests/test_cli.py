@@ -22,7 +22,7 @@ def test_report_prints_summaries(spark, sf0001, scratch, capsys):
     out = tempfile.mkdtemp(dir=scratch)
     assert main(["report", "--extracts", sf0001, "--out", out, "--only", "3", "5"]) == 0
     lines = capsys.readouterr().out.strip().splitlines()
-    assert len(lines) == 2 and lines[0].startswith(" 3 fatal_no_airbag_makes")
+    assert [line.split()[:2] for line in lines] == [["3", "fatal_no_airbag_makes:"], ["5", "non_female_licence_states:"]]
 
 
 def test_unknown_query_is_an_error(sf0001):
