@@ -376,3 +376,13 @@ def crash_analysis_report(spark: SparkSession, folder: str, fmt: str = "csv") ->
 
 def unit_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return Q.unit_rows_quarantine(_x(spark, folder).units)
+
+
+def vehicle_age_fatality_rate(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return P.vehicle_age_fatality_rate(x.units, x.reports)
+
+
+def endorsement_mix_by_licence_type(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return P.endorsement_mix_by_licence_type(x.endorsements, x.persons)

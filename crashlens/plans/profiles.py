@@ -358,3 +358,72 @@ def severe_insured_crashes_without_damage_entry(units: DataFrame, damages: DataF
     severe = severe_insured_units(units).select(*S.UNIT_KEY).distinct()
     orphaned = severe.join(damages.select("crash_id").distinct(), "crash_id", "left_anti")
     return orphaned.groupBy("crash_id").agg(F.count("*").alias("qualifying_units"))
+
+
+VEHICLE_AGE_FATALITY_RATE_SQL = """
+WITH latest AS (
+  SELECT crash_id, crash_ts FROM crash_reports r
+  WHERE report_version = (SELECT max(report_version) FROM crash_reports m WHERE m.crash_id = r.crash_id)
+  QUALIFY row_number() OVER (PARTITION BY crash_id) = 1),
+aged AS (
+  SELECT u.death_cnt,
+         CASE WHEN regexp_full_match(u.veh_mod_year, '[0-9]{4}') AND l.crash_ts IS NOT NULL
+                   AND year(DATE '1970-01-01' + CAST(floor(epoch_us(l.crash_ts) / 86400000000) AS INTEGER))
+                       - CAST(u.veh_mod_year AS INTEGER) >= 0
+              THEN CAST(5 * floor((year(DATE '1970-01-01' + CAST(floor(epoch_us(l.crash_ts) / 86400000000) AS INTEGER))
+                                   - CAST(u.veh_mod_year AS INTEGER)) / 5) AS INTEGER) END AS age_band
+  FROM crash_units u JOIN latest l ON u.crash_id = l.crash_id)
+SELECT age_band, count(*) AS units, CAST(coalesce(sum(death_cnt), 0) AS BIGINT) AS deaths,
+       CAST(1000 * coalesce(sum(death_cnt), 0) AS DOUBLE) / count(*) AS deaths_per_1000
+FROM aged GROUP BY age_band
+"""
+
+
+def vehicle_age_fatality_rate(units: DataFrame, reports: DataFrame, band_years: int = 5) -> DataFrame:
+    """Deaths per thousand unit rows by vehicle age band at the time of the crash.
+
+    Age is the calendar year (UTC) of the crash in its current report minus a
+    four-digit model year; units with another model year, an unknown crash
+    time or a negative age fall in the NULL band. Units of crashes without a
+    report are left out. Units are counted per (crash, model year) before the
+    join, so a crash with very many units meets its one report row per year.
+    """
+    from crashlens.functions import timeparts as TP
+    from crashlens.plans.reports import latest_reports
+
+    per_year = units.groupBy("crash_id", "veh_mod_year").agg(
+        F.count("*").alias("_units"), F.sum("death_cnt").alias("_deaths")
+    )
+    crash_year = latest_reports(reports).select("crash_id", F.year(TP.utc_date("crash_ts")).alias("_year"))
+    joined = per_year.join(crash_year, "crash_id")
+    model_year = F.when(F.col("veh_mod_year").rlike(r"^[0-9]{4}$"), F.col("veh_mod_year").cast("int"))
+    age = F.col("_year") - model_year
+    band = F.when(age >= 0, (F.floor(age / band_years) * band_years).cast("int"))
+    counted = joined.groupBy(band.alias("age_band")).agg(
+        F.sum("_units").alias("units"), F.coalesce(F.sum("_deaths"), F.lit(0)).cast("long").alias("deaths")
+    )
+    return counted.withColumn("deaths_per_1000", (F.col("deaths") * 1000).cast("double") / F.col("units"))
+
+
+ENDORSEMENT_MIX_BY_LICENCE_TYPE_SQL = """
+SELECT p.drvr_lic_type_id, e.drvr_lic_endors_id, count(*) AS units
+FROM (SELECT DISTINCT crash_id, unit_nbr, drvr_lic_endors_id FROM crash_endorsements) e
+JOIN (SELECT DISTINCT crash_id, unit_nbr, drvr_lic_type_id FROM crash_persons) p
+  ON e.crash_id = p.crash_id AND e.unit_nbr = p.unit_nbr
+GROUP BY p.drvr_lic_type_id, e.drvr_lic_endors_id
+"""
+
+
+def endorsement_mix_by_licence_type(endorsements: DataFrame, persons: DataFrame) -> DataFrame:
+    """Units per (driver licence type, endorsement), pairing each unit's endorsements with its own driver.
+
+    A unit counts once per distinct endorsement and licence type recorded for
+    it; both sides are reduced to distinct unit keys before the join.
+    """
+    endorsed = endorsements.select(*S.UNIT_KEY, "drvr_lic_endors_id").distinct()
+    licences = persons.select(*S.UNIT_KEY, "drvr_lic_type_id").distinct()
+    return (
+        endorsed.join(licences, list(S.UNIT_KEY))
+        .groupBy("drvr_lic_type_id", "drvr_lic_endors_id")
+        .agg(F.count("*").alias("units"))
+    )

@@ -31,6 +31,8 @@ CASES = [
     ("unit_rows_deduplicated", Q.UNIT_ROWS_DEDUPLICATED_SQL, False),
     ("unit_key_conflicts", Q.UNIT_KEY_CONFLICTS_SQL, False),
     ("unit_rows_quarantine", Q.UNIT_ROWS_QUARANTINE_SQL, False),
+    ("vehicle_age_fatality_rate", P.VEHICLE_AGE_FATALITY_RATE_SQL, False),
+    ("endorsement_mix_by_licence_type", P.ENDORSEMENT_MIX_BY_LICENCE_TYPE_SQL, False),
     ("orphan_child_rows", Q.ORPHAN_CHILD_ROWS_SQL, False),
     ("units_without_driver", Q.UNITS_WITHOUT_DRIVER_SQL, False),
     ("crash_report_coverage", Q.CRASH_REPORT_COVERAGE_SQL, False),
