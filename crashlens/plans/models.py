@@ -119,8 +119,12 @@ def _fit_and_score(
         losses["n"],
     )
     base_rate = train.agg(F.avg("label")).first()[0]
+    held = examples.where(is_holdout())
+    if weight == 0.0:
+        # The model adds nothing over the base rate, so it is not refitted.
+        return held.select(*key, F.lit(float(base_rate)).alias(out))
     model = _pipeline(categorical, numeric, "label", **lr).fit(train)
-    scored = model.transform(examples.where(is_holdout()))
+    scored = model.transform(held)
     blended = F.lit(weight) * vector_to_array("probability")[1] + F.lit((1 - weight) * base_rate)
     return scored.select(*key, blended.alias(out))
 
@@ -320,7 +324,13 @@ def crash_severity_classifier(reports: DataFrame, units: DataFrame, persons: Dat
     errors = [hits[f"w{i}"] for i in range(len(BLEND_WEIGHTS))]
     spreads = [None if e is None else (e * (1 - e)) ** 0.5 for e in errors]
     weight = _one_standard_error_choice(errors, spreads, hits["n"])
+    held = examples.where(is_holdout())
+    prior = shares(train)
+    if weight == 0.0:
+        # The model adds nothing over the class shares: predict the most frequent class.
+        majority = classes[max(range(len(classes)), key=lambda i: (prior[i], -i))]
+        return held.select("crash_id", F.lit(majority).alias("predicted_sev"))
     model = _pipeline(SEVERITY_CATEGORICAL, SEVERITY_NUMERIC, "label", **lr).fit(indexer.transform(train))
-    scored = model.transform(examples.where(is_holdout()))
+    scored = model.transform(held)
     names = F.array(*[F.lit(v) for v in classes])
-    return scored.select("crash_id", F.element_at(names, predicted(scored, weight, shares(train))).alias("predicted_sev"))
+    return scored.select("crash_id", F.element_at(names, predicted(scored, weight, prior)).alias("predicted_sev"))
