@@ -162,7 +162,10 @@ def severe_insured_crashes_without_damage_entry(spark: SparkSession, folder: str
 
 # Data quality.
 def unit_rows_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.unit_rows_deduplicated(_x(spark, folder).units)
+    """Write the clean unit table and its quarantine; return the clean table as written."""
+    base = job_folder(spark, "unit_rows_deduplicated", folder)
+    Q.write_unit_split(_x(spark, folder).units, f"{base}/clean", f"{base}/quarantine")
+    return spark.read.schema(S.UNIT_SCHEMA).parquet(f"{base}/clean")
 
 
 def unit_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,11 +241,17 @@ def speeding_offence_makes(spark: SparkSession, folder: str) -> DataFrame:
 
 # Crash report versions.
 def crash_report_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return R.latest_reports(_x(spark, folder).reports)
+    """Replace the current-crash table and return it as written."""
+    path = f"{job_folder(spark, 'crash_report_latest', folder)}/current"
+    R.write_latest_reports(_x(spark, folder).reports, path)
+    return spark.read.schema(S.REPORT_SCHEMA).parquet(path)
 
 
 def crash_report_history(spark: SparkSession, folder: str) -> DataFrame:
-    return R.report_history(_x(spark, folder).reports)
+    """Rewrite the version-history table and return it as written."""
+    path = f"{job_folder(spark, 'crash_report_history', folder)}/history"
+    R.write_report_history(_x(spark, folder).reports, path)
+    return spark.read.parquet(path)
 
 
 def crash_reports_as_of(spark: SparkSession, folder: str) -> DataFrame:

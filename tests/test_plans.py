@@ -24,7 +24,7 @@ LAZY = [
     "speeding_makes_top_colours_states",
     "own_driver_fatal_no_airbag_makes",
     "speeding_offence_makes",
-    "crash_report_latest",
+    "crash_reports_as_of",
     "county_death_ranking",
     "column_quality_profile",
     "top_charge_per_make",
