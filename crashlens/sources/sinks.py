@@ -18,7 +18,11 @@ from pyspark.sql import types as T
 
 FORMATS = ("csv", "json", "parquet", "orc")
 
+# Timestamps keep microseconds and their UTC offset; the text formats' defaults keep milliseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT}
 _CSV_COMMON = {
+    "timestampFormat": TIMESTAMP_FORMAT,
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -63,6 +67,8 @@ def write_result(
     writer = out.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.options(**_CSV_WRITE)
+    elif fmt == "json":
+        writer = writer.options(**_JSON_OPTIONS)
     writer.save(path)
 
 
@@ -72,6 +78,8 @@ def read_result(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_READ_OPTIONS)
+    elif fmt == "json":
+        reader = reader.options(**_JSON_OPTIONS)
     return reader.load(path)
 
 

@@ -96,3 +96,23 @@ def test_report_writes_ten_folders_and_survives_rerun(spark, scratch, sf001):
     assert again.rows_written == {3: expected[3]}
     table = report_job.report_table(x, run)
     assert table.columns == ["analysis", "rows_written"] and table.count() == 10
+
+
+def test_csv_extract_folder_loads_all_tables(spark, scratch, sf0001):
+    parquet = CrashExtracts(spark, sf0001)
+    folder = tempfile.mkdtemp(dir=scratch, prefix="csv-extracts-")
+    for name in S.ALL_TABLES:
+        table = parquet.table(name)
+        reordered = table.select(*reversed(table.columns))
+        sinks.write_result(reordered, os.path.join(folder, f"{name}.csv"), "csv")
+    csv = CrashExtracts(spark, folder, fmt="csv")
+    for name in S.ALL_TABLES:
+        assert csv.table(name).schema == parquet.table(name).schema
+        assert as_bag(csv.table(name).collect()) == as_bag(parquet.table(name).collect()), name
+
+
+@pytest.mark.parametrize("fmt", sinks.FORMATS)
+def test_report_rows_round_trip_with_microseconds(spark, scratch, sf0001, fmt):
+    reports = CrashExtracts(spark, sf0001).reports
+    back = sinks.export_table(spark, reports, tempfile.mkdtemp(dir=scratch, prefix=f"reports-{fmt}-") + "/out", fmt)
+    assert as_bag(back.collect()) == as_bag(reports.collect())
