@@ -18,6 +18,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.session import spread_for_iterations
+
 
 def _nearest(x: str, y: str, centres: list[tuple[float, float]]) -> Column:
     """Struct (distance squared, index) of the nearest centre; ties go to the lower index."""
@@ -43,7 +45,7 @@ def kmeans_2d(
     tolerance: float = 1e-12,
 ) -> DataFrame:
     """Cluster ``points`` on (x, y); adds ``cluster`` (int) and the centre columns ``centre_x``, ``centre_y``."""
-    pts = points.persist()
+    pts = spread_for_iterations(points).persist()
     assembled = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(pts).select("_features").persist()
     try:
         # tol=0: Spark ML iterates until no centre moves, so the checks below

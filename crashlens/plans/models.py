@@ -4,15 +4,20 @@ Every model follows the same plan: build one example row per entity with
 grouped aggregations (partial in every task, so a crash with many rows adds
 one row per task to the shuffle), split by crash id (crashes with
 ``crash_id % 5 <> 0`` train, the rest are held out and scored), and fit a
-Spark ML pipeline of string indexers, one-hot encoders and a regularised
-logistic regression, whose training is a distributed tree aggregation.
+regularised logistic regression, whose training is a distributed tree
+aggregation.
+
+Categorical attributes are carried as 64-bit hashes of their text and turned
+into features with the hashing trick (``FeatureHasher``): the aggregations
+stay hash-based, no vocabulary is fitted or held on the driver, and the
+feature vector has a fixed size however many distinct labels the data has.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +25,7 @@ from pyspark.sql import functions as F
 from crashlens import schema as S
 from crashlens.functions import labels as L
 from crashlens.plans.reports import latest_reports
-from crashlens.session import ensure_checkpoint_dir
+from crashlens.session import ensure_checkpoint_dir, spread_for_iterations
 
 HOLDOUT_MODULUS = 5
 
@@ -29,18 +34,27 @@ def is_holdout(crash_id: str = "crash_id") -> Column:
     return F.pmod(F.col(crash_id), F.lit(HOLDOUT_MODULUS)) == 0
 
 
+NUM_FEATURES = 1 << 14
+
+
 def _pipeline(categorical: list[str], numeric: list[str], label: str, **lr: object) -> Pipeline:
-    indexed = [f"_i_{c}" for c in categorical]
-    encoded = [f"_e_{c}" for c in categorical]
     stages = [
-        StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded + numeric, outputCol="_features"),
+        FeatureHasher(
+            inputCols=categorical + numeric,
+            categoricalCols=categorical,
+            numFeatures=NUM_FEATURES,
+            outputCol="_features",
+        ),
         LogisticRegression(featuresCol="_features", labelCol=label, **lr),
     ]
     return Pipeline(stages=stages)
 
 
+def _code(c: str | Column) -> Column:
+    """64-bit hash of a categorical value; NULL hashes to a value of its own."""
+    return F.xxhash64(F.col(c) if isinstance(c, str) else c)
+
+
 def _numeric(cols: list[str]) -> list[Column]:
     """Numeric features as doubles with NULL mapped to -1 (an out-of-range value)."""
     return [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in cols]
@@ -67,7 +81,7 @@ def _materialised(examples: DataFrame) -> DataFrame:
     re-reads the saved examples instead of recomputing the aggregations.
     """
     ensure_checkpoint_dir(examples.sparkSession)
-    return examples.checkpoint(eager=True)
+    return spread_for_iterations(examples).checkpoint(eager=True)
 
 
 def _one_standard_error_choice(losses: list, spreads: list, n: int) -> float:
@@ -145,29 +159,29 @@ UNIT_NUMERIC = ["unit_death_cnt", "unit_tot_injry_cnt", "unit_incap_injry_cnt",
 def fatality_examples(persons: DataFrame, units: DataFrame) -> DataFrame:
     """One row per person whose known severities agree; label 1 when that severity is KILLED."""
     sev = F.col("prsn_injry_sev_id")
-    known = F.when(~sev.isin("UNKNOWN", "NA"), sev)
+    known = F.when(sev.isNotNull() & ~sev.isin("UNKNOWN", "NA"), sev)
     people = persons.groupBy(*S.PERSON_KEY).agg(
-        F.min(known).alias("_lo"),
-        F.max(known).alias("_hi"),
+        F.min(_code(known)).alias("_lo"),
+        F.max(F.when(known.isNotNull(), _code(known))).alias("_hi"),
+        F.max((known == S.INJURY_KILLED).cast("int")).alias("_killed"),
         F.max("prsn_age").alias("prsn_age"),
-        *[F.max(c).alias(c) for c in PERSON_CATEGORICAL],
+        *[F.max(_code(c)).alias(c) for c in PERSON_CATEGORICAL],
     )
-    labelled = people.where(F.col("_lo").isNotNull() & (F.col("_lo") == F.col("_hi"))).withColumn(
-        "label", (F.col("_lo") == S.INJURY_KILLED).cast("double")
+    labelled = people.where(F.col("_hi").isNotNull() & (F.col("_lo") == F.col("_hi"))).withColumn(
+        "label", F.col("_killed").cast("double")
     )
     vehicles = units.groupBy(*S.UNIT_KEY).agg(
         F.max("death_cnt").alias("unit_death_cnt"),
         F.max("tot_injry_cnt").alias("unit_tot_injry_cnt"),
         F.max("incap_injry_cnt").alias("unit_incap_injry_cnt"),
         F.count("*").alias("unit_rows"),
-        *[F.max(c).alias(c) for c in UNIT_CATEGORICAL],
+        *[F.max(_code(c)).alias(c) for c in UNIT_CATEGORICAL],
     )
     joined = labelled.join(vehicles, list(S.UNIT_KEY), "left")
     return joined.select(
         *S.PERSON_KEY,
         "label",
-        *PERSON_CATEGORICAL,
-        *UNIT_CATEGORICAL,
+        *[F.coalesce(F.col(c), _code(F.lit(None).cast("string"))).alias(c) for c in PERSON_CATEGORICAL + UNIT_CATEGORICAL],
         *_numeric(["prsn_age", *UNIT_NUMERIC]),
     )
 
@@ -203,30 +217,28 @@ HNR_CATEGORICAL = [
     "veh_trvl_dir_id",
     "first_harm_evt_inv_id",
     "emer_respndr_fl",
-    "has_valid_vin",
-    "has_transport",
 ]
-HNR_NUMERIC = [*S.COUNTERS, "unit_rows"]
+HNR_NUMERIC = [*S.COUNTERS, "unit_rows", "has_valid_vin", "has_transport"]
 
 
 def hit_and_run_examples(units: DataFrame) -> DataFrame:
-    """One row per unit whose recorded hit-and-run flags agree; label 1 for 'Y'."""
-    derived = units.select(
-        "*",
-        L.valid_vin("vin").cast("string").alias("has_valid_vin"),
-        F.col("veh_transp_name").isNotNull().cast("string").alias("has_transport"),
-    )
-    per_unit = derived.groupBy(*S.UNIT_KEY).agg(
-        F.min("veh_hnr_fl").alias("_lo"),
-        F.max("veh_hnr_fl").alias("_hi"),
+    """One row per unit whose non-NULL hit-and-run flags are all 'Y' or all 'N'; label 1 for 'Y'."""
+    flag = F.col("veh_hnr_fl")
+    per_unit = units.groupBy(*S.UNIT_KEY).agg(
+        F.count(flag).alias("_flags"),
+        F.sum((flag == S.HIT_AND_RUN_YES).cast("int")).alias("_yes"),
+        F.sum((flag == "N").cast("int")).alias("_no"),
         F.count("*").alias("unit_rows"),
-        *[F.max(c).alias(c) for c in HNR_CATEGORICAL],
+        F.max(L.valid_vin("vin").cast("int")).alias("has_valid_vin"),
+        F.max(F.col("veh_transp_name").isNotNull().cast("int")).alias("has_transport"),
+        *[F.max(_code(c)).alias(c) for c in HNR_CATEGORICAL],
         *[F.max(c).alias(c) for c in S.COUNTERS],
     )
-    consistent = per_unit.where((F.col("_lo") == F.col("_hi")) & F.col("_lo").isin("Y", "N"))
+    flags = F.col("_flags")
+    consistent = per_unit.where((flags > 0) & ((F.col("_yes") == flags) | (F.col("_no") == flags)))
     return consistent.select(
         *S.UNIT_KEY,
-        (F.col("_lo") == S.HIT_AND_RUN_YES).cast("double").alias("label"),
+        (F.col("_yes") == flags).cast("double").alias("label"),
         *HNR_CATEGORICAL,
         *_numeric(HNR_NUMERIC),
     )
@@ -284,7 +296,9 @@ def severity_examples(reports: DataFrame, units: DataFrame, persons: DataFrame)
         F.sum((sev == "NOT INJURED").cast("int")).alias("uninjured_persons"),
     )
     joined = current.join(u, "crash_id", "left").join(p, "crash_id", "left")
-    return joined.select("crash_id", "crash_sev_id", *SEVERITY_CATEGORICAL, *_numeric(SEVERITY_NUMERIC))
+    return joined.select(
+        "crash_id", "crash_sev_id", *[_code(c).alias(c) for c in SEVERITY_CATEGORICAL], *_numeric(SEVERITY_NUMERIC)
+    )
 
 
 def crash_severity_classifier(reports: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:

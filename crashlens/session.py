@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job benefits from: adaptive execution (partition coalescing
 # and skew-join splitting at runtime) and a UTC session clock.
@@ -64,3 +64,16 @@ def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
 
     digest = hashlib.sha1("|".join((__version__, *identity)).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/crashlens/{job}/{digest}"
+
+
+def spread_for_iterations(df: DataFrame) -> DataFrame:
+    """At least one partition per core for data that iterative algorithms scan many times.
+
+    Adaptive execution packs small results into few partitions, which is right
+    for one pass but leaves cores idle in every iteration of an algorithm that
+    rescans cached data. Partition counts are only ever raised.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
