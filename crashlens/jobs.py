@@ -163,9 +163,8 @@ def severe_insured_crashes_without_damage_entry(spark: SparkSession, folder: str
 # Data quality.
 def unit_rows_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean unit table and its quarantine; return the clean table as written."""
-    base = job_folder(spark, "unit_rows_deduplicated", folder)
-    Q.write_unit_split(_x(spark, folder).units, f"{base}/clean", f"{base}/quarantine")
-    return spark.read.schema(S.UNIT_SCHEMA).parquet(f"{base}/clean")
+    clean, _ = Q.write_unit_split(_x(spark, folder).units, f"{job_folder(spark, 'unit_rows_deduplicated', folder)}/units")
+    return spark.read.schema(S.UNIT_SCHEMA).parquet(clean)
 
 
 def unit_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:

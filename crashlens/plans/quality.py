@@ -54,14 +54,19 @@ JOIN (SELECT crash_id, unit_nbr FROM (SELECT DISTINCT * FROM crash_units) x
 """
 
 
-def split_unit_rows(units: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): one row per agreeing key, and every distinct row of conflicting keys."""
+def _tagged_unit_rows(units: DataFrame) -> DataFrame:
+    """Distinct unit rows with ``status`` 'clean' (their key agrees) or 'quarantine'."""
     distinct = _distinct_rows(units).drop("_copies")
     versions = distinct.groupBy(*S.UNIT_KEY).agg(F.count("*").alias("_versions"))
-    clean_keys = versions.where(F.col("_versions") == 1).select(*S.UNIT_KEY)
-    conflict_keys = versions.where(F.col("_versions") > 1).select(*S.UNIT_KEY)
-    clean = distinct.join(clean_keys, list(S.UNIT_KEY), "left_semi")
-    quarantine = distinct.join(conflict_keys, list(S.UNIT_KEY), "left_semi")
+    status = F.when(F.col("_versions") == 1, F.lit("clean")).otherwise(F.lit("quarantine"))
+    return distinct.join(versions, list(S.UNIT_KEY)).select(*S.UNIT_COLUMNS, status.alias("status"))
+
+
+def split_unit_rows(units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine): one row per agreeing key, and every distinct row of conflicting keys."""
+    tagged = _tagged_unit_rows(units)
+    clean = tagged.where(F.col("status") == "clean").drop("status")
+    quarantine = tagged.where(F.col("status") == "quarantine").drop("status")
     return clean, quarantine
 
 
@@ -70,11 +75,14 @@ def unit_rows_deduplicated(units: DataFrame) -> DataFrame:
     return split_unit_rows(units)[0]
 
 
-def write_unit_split(units: DataFrame, clean_path: str, quarantine_path: str, fmt: str = "parquet") -> None:
-    """Write the clean unit table and the quarantine of conflicting rows, replacing both."""
-    clean, quarantine = split_unit_rows(units)
-    clean.write.mode("overwrite").format(fmt).save(clean_path)
-    quarantine.write.mode("overwrite").format(fmt).save(quarantine_path)
+def write_unit_split(units: DataFrame, path: str) -> tuple[str, str]:
+    """Write the clean and quarantine tables in one pass, replacing both.
+
+    They are the two partitions ``status=clean`` and ``status=quarantine`` of
+    one Parquet table at ``path``; their folders are returned.
+    """
+    _tagged_unit_rows(units).write.mode("overwrite").partitionBy("status").parquet(path)
+    return f"{path}/status=clean", f"{path}/status=quarantine"
 
 
 def _profile_one(name: str, df: DataFrame) -> DataFrame:
