@@ -217,3 +217,22 @@ def test_column_profile_lists_columns_of_empty_tables(spark):
         ("filled", "crash_id", 2, 0, 1, 0),
         ("filled", "damaged_property", 2, 1, 1, 1),
     ]
+
+
+def test_skew_join_never_matches_null_keys(spark):
+    left = spark.createDataFrame([(None, 1), (None, 2), (1, 3), (1, 4), (1, 5)], "k long, a long")
+    right = spark.createDataFrame([(None, 9), (1, 8), (1, 7)], "k long, b long")
+    salted = joins.skew_join(left, right, ["k"], hot_rows=2, split_rows=1)
+    assert as_bag(salted.collect()) == as_bag(left.join(right, "k").collect())
+
+
+def test_salted_pair_analyses_match_sql_on_extracts(spark, sf0001):
+    from crashlens.sources.extracts import CrashExtracts
+    from tests.helpers import duck, normalise
+
+    x = CrashExtracts(spark, sf0001)
+    con = duck(sf0001)
+    pairs = A.licensed_hit_and_run_pairs(x.units, x.persons, hot_rows=3, split_rows=2)
+    damage = A.insured_severe_no_property_damage(x.damages, x.units, hot_rows=3, split_rows=2)
+    assert as_bag(normalise(pairs.collect())) == as_bag(con.sql(A.LICENSED_HIT_AND_RUN_PAIRS_SQL).fetchall())
+    assert as_bag(normalise(damage.collect())) == as_bag(con.sql(A.INSURED_SEVERE_NO_PROPERTY_DAMAGE_SQL).fetchall())
