@@ -44,7 +44,20 @@ def kmeans_2d(
     max_rounds: int = 1000,
     tolerance: float = 1e-12,
 ) -> DataFrame:
-    """Cluster ``points`` on (x, y); adds ``cluster`` (int) and the centre columns ``centre_x``, ``centre_y``."""
+    """Cluster ``points`` on (x, y); adds ``cluster`` (int) and the centre columns ``centre_x``, ``centre_y``.
+
+    ``k`` of 0 (no points) gives no rows, and ``k`` of 1 puts every point in
+    one cluster around their mean; Spark ML's k-means needs at least two.
+    """
+    if k <= 1:
+        # The single centre is the mean of all points, taken as scalar subqueries.
+        single = points.select(
+            *points.columns,
+            F.lit(0).alias("cluster"),
+            points.agg(F.avg(x)).scalar().alias("centre_x"),
+            points.agg(F.avg(y)).scalar().alias("centre_y"),
+        )
+        return single if k == 1 else single.where(F.lit(False))
     pts = spread_for_iterations(points).persist()
     assembled = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(pts).select("_features").persist()
     try:

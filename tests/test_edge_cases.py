@@ -236,3 +236,12 @@ def test_salted_pair_analyses_match_sql_on_extracts(spark, sf0001):
     damage = A.insured_severe_no_property_damage(x.damages, x.units, hot_rows=3, split_rows=2)
     assert as_bag(normalise(pairs.collect())) == as_bag(con.sql(A.LICENSED_HIT_AND_RUN_PAIRS_SQL).fetchall())
     assert as_bag(normalise(damage.collect())) == as_bag(con.sql(A.INSURED_SEVERE_NO_PROPERTY_DAMAGE_SQL).fetchall())
+
+
+def test_kmeans_with_one_or_no_distinct_point(spark):
+    from crashlens.operators import clustering
+
+    same = spark.createDataFrame([(1, 30.0, -97.0), (2, 30.0, -97.0)], "crash_id long, lat double, lon double")
+    one = clustering.kmeans_2d(same, "lat", "lon", 1).select("crash_id", "cluster", "centre_x", "centre_y").collect()
+    assert sorted(tuple(r) for r in one) == [(1, 0, 30.0, -97.0), (2, 0, 30.0, -97.0)]
+    assert clustering.kmeans_2d(same.limit(0), "lat", "lon", 0).collect() == []
