@@ -9,6 +9,8 @@ work folder of the session (see ``crashlens.session.work_root``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens import schema as S
 from crashlens.plans import analyses as A
@@ -163,8 +165,11 @@ def severe_insured_crashes_without_damage_entry(spark: SparkSession, folder: str
 # Data quality.
 def unit_rows_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean unit table and its quarantine; return the clean table as written."""
-    clean, _ = Q.write_unit_split(_x(spark, folder).units, f"{job_folder(spark, 'unit_rows_deduplicated', folder)}/units")
-    return spark.read.schema(S.UNIT_SCHEMA).parquet(clean)
+    path = f"{job_folder(spark, 'unit_rows_deduplicated', folder)}/units"
+    Q.write_unit_split(_x(spark, folder).units, path)
+    with_status = T.StructType([*S.UNIT_SCHEMA.fields, T.StructField("status", T.StringType())])
+    tagged = spark.read.schema(with_status).parquet(path)
+    return tagged.where(F.col("status") == "clean").drop("status")
 
 
 def unit_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:

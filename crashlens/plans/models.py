@@ -110,11 +110,19 @@ def _fit_and_score(
     """
     examples = _materialised(examples)
     train = examples.where(~is_holdout())
+    held = examples.where(is_holdout())
+    base_rate = train.agg(F.avg("label")).first()[0]
+    if base_rate is None:
+        # No training examples: nothing to learn from, score every holdout row neutrally.
+        return held.select(*key, F.lit(0.5).alias(out))
     fit_part = train.where(~is_validation())
     check_part = train.where(is_validation())
+    rate = fit_part.agg(F.avg("label")).first()[0]
+    if rate is None or check_part.isEmpty() or rate in (0.0, 1.0):
+        # Too little or one-sided training data to compare a model with the base rate.
+        return held.select(*key, F.lit(float(base_rate)).alias(out))
     lr = {"maxIter": 100, "regParam": 0.01, "elasticNetParam": 0.0}
     probe = _pipeline(categorical, numeric, "label", **lr).fit(fit_part)
-    rate = fit_part.agg(F.avg("label")).first()[0]
     checked = probe.transform(check_part).select("label", vector_to_array("probability")[1].alias("_p"))
     losses = checked.agg(
         F.count("*").alias("n"),
@@ -132,8 +140,6 @@ def _fit_and_score(
         [losses[f"s{i}"] for i in range(len(BLEND_WEIGHTS))],
         losses["n"],
     )
-    base_rate = train.agg(F.avg("label")).first()[0]
-    held = examples.where(is_holdout())
     if weight == 0.0:
         # The model adds nothing over the base rate, so it is not refitted.
         return held.select(*key, F.lit(float(base_rate)).alias(out))
@@ -310,6 +316,10 @@ def crash_severity_classifier(reports: DataFrame, units: DataFrame, persons: Dat
     """
     examples = _materialised(severity_examples(reports, units, persons))
     train = examples.where(~is_holdout())
+    held = examples.where(is_holdout())
+    if train.isEmpty():
+        # No training crashes: no class can be predicted.
+        return held.select("crash_id", F.lit(None).cast("string").alias("predicted_sev"))
     indexer = StringIndexer(inputCol="crash_sev_id", outputCol="label").fit(train)
     classes = indexer.labels
     lr = {"family": "multinomial", "maxIter": 200, "regParam": 0.001, "elasticNetParam": 0.0}
@@ -325,9 +335,15 @@ def crash_severity_classifier(reports: DataFrame, units: DataFrame, persons: Dat
         return F.array_position(mixed, F.array_max(mixed)).cast("int")
 
     fit_part = indexer.transform(train.where(~is_validation()))
+    check_part = indexer.transform(train.where(is_validation()))
+    prior = shares(train)
+    if len(classes) < 2 or fit_part.isEmpty() or check_part.isEmpty():
+        # Too little training data to compare a model with the class shares.
+        majority = classes[max(range(len(classes)), key=lambda i: (prior[i], -i))]
+        return held.select("crash_id", F.lit(majority).alias("predicted_sev"))
     probe = _pipeline(SEVERITY_CATEGORICAL, SEVERITY_NUMERIC, "label", **lr).fit(fit_part)
     prior = shares(train.where(~is_validation()))
-    checked = probe.transform(indexer.transform(train.where(is_validation())))
+    checked = probe.transform(check_part)
     hits = checked.agg(
         F.count("*").alias("n"),
         *[
@@ -338,7 +354,6 @@ def crash_severity_classifier(reports: DataFrame, units: DataFrame, persons: Dat
     errors = [hits[f"w{i}"] for i in range(len(BLEND_WEIGHTS))]
     spreads = [None if e is None else (e * (1 - e)) ** 0.5 for e in errors]
     weight = _one_standard_error_choice(errors, spreads, hits["n"])
-    held = examples.where(is_holdout())
     prior = shares(train)
     if weight == 0.0:
         # The model adds nothing over the class shares: predict the most frequent class.

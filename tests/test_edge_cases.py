@@ -245,3 +245,28 @@ def test_kmeans_with_one_or_no_distinct_point(spark):
     one = clustering.kmeans_2d(same, "lat", "lon", 1).select("crash_id", "cluster", "centre_x", "centre_y").collect()
     assert sorted(tuple(r) for r in one) == [(1, 0, 30.0, -97.0), (2, 0, 30.0, -97.0)]
     assert clustering.kmeans_2d(same.limit(0), "lat", "lon", 0).collect() == []
+
+
+def test_every_query_runs_on_empty_extracts(spark, scratch):
+    import inspect
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from crashlens import jobs
+
+    folder = tempfile.mkdtemp(dir=scratch, prefix="empty-")
+    for name in S.ALL_TABLES:
+        pq.write_table(spark.createDataFrame([], S.SCHEMAS[name]).toArrow(), os.path.join(folder, f"{name}.parquet"))
+    runnable = [
+        fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+        if not name.startswith("_") and fn.__module__ == jobs.__name__
+    ]
+    assert len(runnable) > 70
+    for fn in runnable:
+        rows = fn(spark, folder).collect()
+        if fn.__name__ in ("severe_no_property_crash_count",):
+            assert [tuple(r) for r in rows] == [(0,)]
+        elif fn.__name__ not in ("orphan_child_rows", "column_quality_profile", "crash_analysis_report"):
+            assert rows == [], fn.__name__
