@@ -69,6 +69,6 @@ def hugging_face_tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-def small_or_shuffled(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
-    """``df``, which must be saved and narrow, marked for broadcast while it has few rows."""
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+def small_or_shuffled(df: DataFrame, weight: str = "1", most: int = 500_000) -> DataFrame:
+    """``df``, which must be saved, marked for broadcast while its rows' summed ``weight`` is small."""
+    return F.broadcast(df) if (df.agg(F.sum(F.expr(weight))).first()[0] or 0) <= most else df

@@ -19,75 +19,82 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import digest_pair, saved, small_or_shuffled, table
+from crashlens.llm.common import digest_pair, saved, shuffle_partitions, small_or_shuffled, table
 
 LINE = ["h1", "h2"]
+PLACE = ["id", "text_key", "pos"]
+HALVES = ["left_same", "right_same", "left_longer", "right_longer"]
 
 
-def _half_keys() -> Column:
-    """For a line and each length its partner may give the pair: a hash of either untouched half."""
+def _half_keys() -> list[Column]:
+    """Hashes of either half of a line, for pairs as long as it is and for pairs one character longer."""
     keys = []
     for longer in (0, 1):
         length = F.col("n") + longer
         half = F.floor(length / 2).cast("int")
         for side, part in ((0, F.left("line", half)), (1, F.right("line", length - half - 1))):
-            keys.append(F.xxhash64(F.lit(side), length, part))
-    return F.array(*keys)
+            keys.append(F.xxhash64(F.lit(side), length, part).alias(HALVES[2 * longer + side]))
+    return keys
 
 
 def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """One row per line of at least ``min_chars`` characters: its place, digest and half keys."""
+    """One row per line of at least ``min_chars`` characters: its digest, place, length and half keys."""
     line = documents.select("id", "text_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     long_enough = line.withColumn("n", F.char_length("line")).where((F.col("n") >= min_chars) & F.col("line").rlike(r"\S"))
     h1, h2 = digest_pair(F.col("line"))
-    return long_enough.select("id", "text_key", "pos", h1.alias("h1"), h2.alias("h2"), "n", _half_keys().alias("halves"))
+    return long_enough.select(h1.alias("h1"), h2.alias("h2"), *PLACE, "n", *_half_keys())
 
 
 def _with_possible_partner(distinct: DataFrame) -> DataFrame:
     """Lines that share a half with another line; ``near`` lists the pair lengths and halves."""
-    halves = distinct.select(*LINE, "n", F.posexplode("halves").alias("k", "half"))
+    halves = distinct.select(*PLACE, "n", F.posexplode(F.array(*HALVES)).alias("k", "half"))
     shared = saved(halves.groupBy("half").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("half"))
     found = halves.join(small_or_shuffled(shared), "half", "left_semi")
     near = F.struct((F.col("n") + F.floor(F.col("k") / 2)).cast("int").alias("length"), (F.col("k") % 2).alias("side"))
-    return found.groupBy(*LINE).agg(F.collect_set(near).alias("near"))
+    return found.groupBy(*PLACE).agg(F.collect_set(near).alias("near"))
 
 
 def _variant_keys(lines: DataFrame) -> DataFrame:
-    """(h1, h2, first, variant): the deletion neighbourhood of each line, where its edit can lie."""
-    chars = lines.select(*LINE, "first", "n", "near", F.posexplode(F.concat(F.split("line", ""), F.array(F.lit("")))).alias("i", "c"))
+    """(first, v1, v2): the deletion neighbourhood of each line, where its edit can lie."""
+    chars = lines.select("first", "near", F.posexplode(F.concat(F.split("line", ""), F.array(F.lit("")))).alias("i", "c"), F.char_length("line").alias("n"))
     inside = F.col("i") < F.col("n")  # the last row stands for the gap after the line
     hashed = chars.withColumn("ahead", F.when(inside, F.xxhash64("i", "c")).otherwise(0)).withColumn(
         "behind", F.when(inside, F.xxhash64(F.lit("end"), F.col("n") - F.col("i"), "c")).otherwise(0)
     )
-    line = Window.partitionBy(*LINE)
-    up_to = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    line = Window.partitionBy("first").orderBy("i")
+    up_to = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.bit_xor("ahead").over(up_to).bitwiseXOR(F.col("ahead"))
     after = F.bit_xor("behind").over(whole).bitwiseXOR(F.bit_xor("behind").over(up_to))
-    placed = hashed.withColumn("before", before).withColumn("after", after)
-    taken_out = F.struct(F.col("n").alias("length"), "i", F.col("before").bitwiseXOR(F.col("after")).alias("rest"))
-    gap = F.struct((F.col("n") + 1).alias("length"), "i", F.col("before").bitwiseXOR(F.col("after")).bitwiseXOR(F.col("behind")).alias("rest"))
-    variants = placed.select(*LINE, "first", "near", "n", F.explode(F.array(taken_out, gap)).alias("variant"))
-    length, i = F.col("variant.length"), F.col("variant.i")
+    placed = hashed.withColumn("rest", before.bitwiseXOR(after))
+    taken_out = F.struct(F.col("n").alias("length"), "i", "rest")
+    gap = F.struct((F.col("n") + 1).alias("length"), "i", F.col("rest").bitwiseXOR(F.col("behind")).alias("rest"))
+    variants = placed.select("first", "near", F.explode(F.array(taken_out, gap)).alias("v"))
+    length, i = F.col("v.length"), F.col("v.i")
     half = F.floor(length / 2)
     fits = F.exists("near", lambda m: (m["length"] == length) & F.when(m["side"] == 0, i >= half).otherwise(i <= half))
-    return variants.where((i < length) & fits).select(*LINE, "first", "variant")
+    v1, v2 = digest_pair(length, i, F.col("v.rest"))
+    return variants.where((i < length) & fits).select("first", v1.alias("v1"), v2.alias("v2"))
 
 
 def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     """``first`` of every distinct line that is one edit away from an earlier line."""
-    candidates = _with_possible_partner(distinct).join(distinct.select(*LINE, "n", "first"), LINE)
-    wanted = candidates.groupBy(F.col("first.id").alias("wanted_id"), F.col("first.text_key").alias("wanted_key")).agg(
-        F.collect_list(F.struct(*LINE, "n", "near", "first")).alias("wanted")
-    )
+    wanted = _with_possible_partner(distinct).groupBy(F.col("id").alias("wanted_id"), F.col("text_key").alias("wanted_key")).agg(F.collect_list(F.struct("pos", "near")).alias("wanted"))
     same_row = F.col("id").eqNullSafe(F.col("wanted_id")) & (F.col("text_key") == F.col("wanted_key"))
-    texts = documents.join(small_or_shuffled(saved(wanted)), same_row).dropDuplicates(["id", "text_key"])
-    opened = texts.select(F.transform(F.array(F.struct(F.split("text", "\n").alias("lines"), "wanted")), lambda d: F.transform(d["wanted"], lambda w: F.struct(w.alias("at"), d["lines"][w["first"]["pos"]].alias("line"))))[0].alias("found"))
-    lines = saved(opened.select(F.explode("found").alias("f")).select("f.at.*", "f.line"))
-    variants = _variant_keys(lines)
-    earliest = variants.groupBy("variant").agg(F.min("first").alias("keeper"), F.max("first").alias("last")).where("keeper < last")
-    links = variants.join(earliest, "variant").where("keeper < first").groupBy(*LINE).agg(F.min("keeper").alias("keeper"))
-    later = links.join(lines.select(*LINE, "first", "line"), LINE)
+    texts = documents.join(small_or_shuffled(saved(wanted), "size(wanted)"), same_row)
+
+    def pick(d: Column) -> Column:
+        return F.transform(d["wanted"], lambda w: F.struct(w["pos"].alias("pos"), w["near"].alias("near"), d["lines"][w["pos"]].alias("line")))
+
+    # The array of one struct makes Spark split the text once, not once per line.
+    found = F.transform(F.array(F.struct(F.split("text", "\n").alias("lines"), "wanted")), pick)[0]
+    opened = texts.select("id", "text_key", F.explode(found).alias("f")).select(F.struct("id", "text_key", "f.pos").alias("first"), "f.near", "f.line")
+    # Lines are dealt out before their characters are, so that characters need no shuffle.
+    lines = saved(opened.dropDuplicates(["first"]))
+    variants = _variant_keys(lines.repartition(shuffle_partitions(documents.sparkSession), "first"))
+    earliest = variants.groupBy("v1", "v2").agg(F.min("first").alias("keeper"), F.max("first").alias("last")).where("keeper < last").drop("last")
+    links = variants.join(earliest, ["v1", "v2"]).where("keeper < first").groupBy("first").agg(F.min("keeper").alias("keeper"))
+    later = links.join(lines.select("first", "line"), "first")
     keepers = lines.select(F.col("first").alias("keeper"), F.col("line").alias("kept_line"))
     return later.join(keepers, "keeper").where(F.levenshtein("line", "kept_line", 1) >= 0).select("first")
 
@@ -104,18 +111,20 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 20, id_column: st
     """
     wrapped = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "dropped_lines")).alias("row"))
     keyed = wrapped.select("row", F.col(f"row.`{id_column}`").alias("id"), F.col(f"row.`{text_column}`").alias("text")).withColumn("text_key", F.xxhash64("text"))
-    lines = saved(_lines(keyed, min_chars))
-    place = F.struct("id", "text_key", "pos")
-    distinct = saved(lines.groupBy(*LINE).agg(F.min(place).alias("first"), F.any_value("n").alias("n"), F.any_value("halves").alias("halves")))
-    exact = lines.join(distinct.select(*LINE, "first"), LINE).where(place != F.col("first")).select(place.alias("first"))
+    lines = _lines(keyed, min_chars)
+    # Fields after the place are the same for all copies of a line and ride along in its minimum.
+    first = lines.groupBy(*LINE).agg(F.min(F.struct(*PLACE, "n", *HALVES)).alias("first"))
+    distinct = saved(first.select(*LINE, "first.*"))
+    place = F.struct(*PLACE)
+    exact = lines.select(*LINE, place.alias("first")).join(distinct.select(*LINE, place.alias("kept")), LINE).where("first <> kept").select("first")
     near = _near_repeats(keyed.select("id", "text_key", "text"), distinct)
-    dropped = exact.unionByName(near).groupBy(F.col("first.id").alias("cut_id"), F.col("first.text_key").alias("cut_key")).agg(F.collect_set("first.pos").alias("cut"))
+    cuts = exact.unionByName(near).groupBy(F.col("first.id").alias("cut_id"), F.col("first.text_key").alias("cut_key")).agg(F.collect_set("first.pos").alias("cut"))
+    dropped = small_or_shuffled(saved(cuts), "size(cut)", 2_000_000)
     joined = keyed.join(dropped, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("text_key") == F.col("cut_key")), "left")
 
     def rest(d: Column) -> Column:
         return F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(d["lines"]) - 1), d["cut"]), lambda i: d["lines"][i]), "\n")
 
-    # The array of one struct makes Spark split the text once, not once per kept line.
     kept = F.transform(F.array(F.struct(F.split("text", "\n").alias("lines"), "cut")), rest)[0]
     text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(kept)
     columns = [text.alias(c) if c == text_column else F.col(f"row.`{c}`") for c in documents.columns if c != "dropped_lines"]
