@@ -154,14 +154,15 @@ def piece_functions(spark: SparkSession, model_path: str) -> tuple[Callable[[Col
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encode_one = vocabulary(shared.value).encode
-        return pa.array([None if t is None else encode_one(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([encode_one(t.as_py()) if t.is_valid else None for t in texts], pa.list_(pa.int32()))
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         decode_one = vocabulary(shared.value).decode
         return pa.array([None if not i.is_valid else decode_one(i.values.to_pylist()) for i in ids], pa.string())
 
-    return encode, decode
+    # Not deterministic to the planner, so that no text is encoded again for each use of its ids.
+    return encode.asNondeterministic(), decode.asNondeterministic()
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,14 +63,18 @@ def measures(text: str) -> tuple[int, ...]:
 
 
 def text_measures(text_column: str) -> Column:
-    """A struct with the ``MEASURES`` of a text column."""
+    """A struct with the ``MEASURES`` of a text column.
+
+    It is declared as not deterministic, which keeps Spark from taking the measures
+    again for each filter and column that uses them.
+    """
     names = [m.split()[0] for m in MEASURES.split(", ")]
 
     def measure(texts: pa.Array) -> pa.Array:
-        rows = np.array([measures(t or "") for t in texts.to_pylist()], np.int64).reshape(-1, len(names))
+        rows = np.array([measures(t.as_py() or "") for t in texts], np.int64).reshape(-1, len(names))
         return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], names)
 
-    return F.arrow_udf(measure, f"struct<{MEASURES.replace(' long', ':bigint')}>")(text_column)
+    return F.arrow_udf(measure, f"struct<{MEASURES.replace(' long', ':bigint')}>").asNondeterministic()(text_column)
 
 
 def base_failed(m: Column) -> Column:
