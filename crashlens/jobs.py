@@ -345,28 +345,28 @@ def _stream_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
 
 def unit_extract_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _stream_dirs(spark, "unit_extract_stream_ingest", folder)
-    return RS.ingest_unit_extracts(spark, folder, target, checkpoint, f"{S.UNITS}.parquet")
+    return RS.ingest_unit_extracts(spark, folder, target, checkpoint, f"{S.UNITS}*.parquet")
 
 
 def report_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _stream_dirs(spark, "report_stream_dedup", folder)
-    return RS.dedup_report_stream(spark, folder, target, checkpoint, f"{S.REPORTS}.parquet")
+    return RS.dedup_report_stream(spark, folder, target, checkpoint, f"{S.REPORTS}*.parquet")
 
 
 def crash_report_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _stream_dirs(spark, "crash_report_stream_upsert", folder)
-    return RS.upsert_report_stream(spark, folder, target, checkpoint, f"{S.REPORTS}.parquet")
+    return RS.upsert_report_stream(spark, folder, target, checkpoint, f"{S.REPORTS}*.parquet")
 
 
 def daily_crash_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _stream_dirs(spark, "daily_crash_counts_stream", folder)
-    return RS.daily_crash_counts(spark, folder, target, checkpoint, f"{S.REPORTS}.parquet")
+    return RS.daily_crash_counts(spark, folder, target, checkpoint, f"{S.REPORTS}*.parquet")
 
 
 def hit_and_run_weekly_stream(spark: SparkSession, folder: str) -> DataFrame:
     target, checkpoint = _stream_dirs(spark, "hit_and_run_weekly_stream", folder)
     units = _x(spark, folder).units
-    return RS.weekly_hit_and_run_counts(spark, folder, units, target, checkpoint, f"{S.REPORTS}.parquet")
+    return RS.weekly_hit_and_run_counts(spark, folder, units, target, checkpoint, f"{S.REPORTS}*.parquet")
 
 
 # Writing results.
@@ -399,3 +399,18 @@ def vehicle_age_fatality_rate(spark: SparkSession, folder: str) -> DataFrame:
 def endorsement_mix_by_licence_type(spark: SparkSession, folder: str) -> DataFrame:
     x = _x(spark, folder)
     return P.endorsement_mix_by_licence_type(x.endorsements, x.persons)
+
+
+def charged_persons_without_record(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return Q.charged_persons_without_record(x.charges, x.persons)
+
+
+def repeat_vin_crash_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return R.repeat_vin_crash_timeline(x.units, x.reports)
+
+
+def crash_statistics_yearbook(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return R.crash_statistics_yearbook(x.reports, x.units)

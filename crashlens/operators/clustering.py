@@ -18,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.session import spread_for_iterations
+from crashlens.session import ensure_checkpoint_dir, spread_for_iterations
 
 
 def _nearest(x: str, y: str, centres: list[tuple[float, float]]) -> Column:
@@ -46,19 +46,23 @@ def kmeans_2d(
 ) -> DataFrame:
     """Cluster ``points`` on (x, y); adds ``cluster`` (int) and the centre columns ``centre_x``, ``centre_y``.
 
-    ``k`` of 0 (no points) gives no rows, and ``k`` of 1 puts every point in
-    one cluster around their mean; Spark ML's k-means needs at least two.
+    With fewer than ``k`` distinct points there are as many clusters as points.
+    ``points`` is computed once and kept in the checkpoint folder. Centres that
+    still move after ``max_rounds`` rounds are an error, not a result.
     """
+    ensure_checkpoint_dir(points.sparkSession)
+    pts = spread_for_iterations(points).checkpoint()
+    k = pts.select(x, y).distinct().limit(k).count()
+    # Spark ML's k-means needs at least two clusters.
     if k <= 1:
         # The single centre is the mean of all points, taken as scalar subqueries.
-        single = points.select(
+        single = pts.select(
             *points.columns,
             F.lit(0).alias("cluster"),
-            points.agg(F.avg(x)).scalar().alias("centre_x"),
-            points.agg(F.avg(y)).scalar().alias("centre_y"),
+            pts.agg(F.avg(x)).scalar().alias("centre_x"),
+            pts.agg(F.avg(y)).scalar().alias("centre_y"),
         )
         return single if k == 1 else single.where(F.lit(False))
-    pts = spread_for_iterations(points).persist()
     assembled = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(pts).select("_features").persist()
     try:
         # tol=0: Spark ML iterates until no centre moves, so the checks below
@@ -94,6 +98,8 @@ def kmeans_2d(
             centres = new
             if shift <= tolerance:
                 break
+        else:
+            raise RuntimeError(f"cluster centres still move after {max_rounds} rounds")
         final = pts.select("*", _nearest(x, y, centres).alias("_near"))
         means = (
             final.groupBy(F.col("_near.i").alias("cluster"))
@@ -103,4 +109,3 @@ def kmeans_2d(
         return labelled.join(F.broadcast(means), "cluster")
     finally:
         assembled.unpersist()
-        pts.unpersist()

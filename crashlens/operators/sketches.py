@@ -1,71 +1,10 @@
-"""Approximate summaries that keep the shuffle small however large the input.
-
-``heavy_hitters`` is a mergeable frequent-items summary (Misra-Gries, as made
-mergeable by Agarwal et al., "Mergeable Summaries", PODS 2012). Each task
-folds its Arrow batches into at most ``k`` counters, so the shuffle carries
-at most ``k`` rows per task. Counts are never over-estimated and are under by
-at most ``N / (k + 1)`` in total over all tasks.
-"""
+"""Approximate summaries and samples that keep the shuffle small however large the input."""
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
-
-# The per-task summary functions travel with the job, so executors need no
-# installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _fold(summary: pd.Series, batch_counts: pd.Series, k: int) -> pd.Series:
-    merged = summary.add(batch_counts, fill_value=0)
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged[merged > cut] - cut
-    return merged
-
-
-def _summaries(column: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            values = batch[column].dropna()
-            if len(values):
-                summary = _fold(summary, values.value_counts(), k)
-        yield pd.DataFrame({"value": summary.index.astype(object), "n": summary.values.astype("int64")})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float, error: float) -> DataFrame:
-    """Values of ``column`` with share >= ``min_share`` among its non-NULL rows.
-
-    Every such value is listed, no value with share below ``min_share - error``
-    is listed, and ``est_rows`` is within ``error * N`` of the true count.
-    Returns (``column``, ``est_rows``).
-    """
-    k = math.ceil(1.0 / error)
-    schema = T.StructType(
-        [
-            T.StructField("value", T.StringType()),
-            T.StructField("n", T.LongType()),
-        ]
-    )
-    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_summaries(column, k), schema)
-    merged = parts.groupBy("value").agg(F.sum("n").alias("n"))
-    # N comes from a plain JVM count of one column, run once as a scalar subquery.
-    total = df.agg(F.count(column)).scalar()
-    floor = F.lit(min_share - error) * total
-    kept = merged.where((F.col("n") >= floor) & (F.col("n") > 0))
-    return kept.select(F.col("value").alias(column), F.col("n").alias("est_rows"))
 
 
 def approx_distinct(c: str | Column, rsd: float = 0.01) -> Column:

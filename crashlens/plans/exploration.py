@@ -7,6 +7,8 @@ dashboard), each with a stated accuracy.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,16 @@ def approx_distinct_vins_by_make(units: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def frequent_charge_texts(charges: DataFrame, min_share: float = 0.01, error: float = 0.005) -> DataFrame:
-    """Charge texts making up at least ``min_share`` of non-NULL charges, with estimated counts."""
-    return sketches.heavy_hitters(charges, "charge", min_share, error)
+    """Charge texts making up at least ``min_share`` of non-NULL charges, with estimated counts.
+
+    No text below ``min_share - error`` is listed. Spark's frequent-items sketch tracks many more
+    texts than can be listed, which keeps its counts well within half of ``error``.
+    """
+    most = math.ceil(1 / (min_share - error))
+    known = charges.where(F.col("charge").isNotNull())
+    sketch = known.agg(F.expr(f"approx_top_k(charge, {most}, {50 * most})").alias("top"), F.count("*").alias("n"))
+    listed = sketch.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= (min_share - error / 2) * F.col("n"))
+    return listed.select(F.col("t.item").alias("charge"), F.col("t.count").alias("est_rows"))
 
 
 def stratified_unit_sample(units: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
@@ -59,14 +69,13 @@ def vin_linked_crash_groups(units: DataFrame) -> DataFrame:
 
 def crash_location_clusters(reports: DataFrame, k: int = 50, seed: int = 7) -> DataFrame:
     """Hot-spot clusters of current crash locations (degrees, Euclidean), k or fewer."""
-    current = latest_reports(reports)
+    current = latest_reports(reports, "latitude", "longitude")
     points = current.where(
         F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull()
         & ~((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0))
     ).select("crash_id", "latitude", "longitude")
-    distinct_points = points.select("latitude", "longitude").distinct().limit(k).count()
-    clustered = clustering.kmeans_2d(points, "latitude", "longitude", min(k, distinct_points), seed)
+    clustered = clustering.kmeans_2d(points, "latitude", "longitude", k, seed)
     return clustered.select(
         "crash_id",
         "cluster",

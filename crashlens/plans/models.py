@@ -167,7 +167,7 @@ def fatality_examples(persons: DataFrame, units: DataFrame) -> DataFrame:
     sev = F.col("prsn_injry_sev_id")
     known = F.when(sev.isNotNull() & ~sev.isin("UNKNOWN", "NA"), sev)
     people = persons.groupBy(*S.PERSON_KEY).agg(
-        F.min(_code(known)).alias("_lo"),
+        F.min(F.when(known.isNotNull(), _code(known))).alias("_lo"),
         F.max(F.when(known.isNotNull(), _code(known))).alias("_hi"),
         F.max((known == S.INJURY_KILLED).cast("int")).alias("_killed"),
         F.max("prsn_age").alias("prsn_age"),
@@ -280,7 +280,7 @@ SEVERITY_CATEGORICAL = ["cnty_nm"]
 
 def severity_examples(reports: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per crash with a known current severity, with unit and person aggregates."""
-    current = latest_reports(reports).where(F.col("crash_sev_id").isNotNull())
+    current = latest_reports(reports, "crash_sev_id", "crash_speed_limit", "cnty_nm").where(F.col("crash_sev_id").isNotNull())
     u = units.groupBy("crash_id").agg(
         F.count_distinct("unit_nbr").alias("units"),
         F.count("*").alias("unit_rows"),

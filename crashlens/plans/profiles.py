@@ -394,7 +394,7 @@ def vehicle_age_fatality_rate(units: DataFrame, reports: DataFrame, band_years:
     per_year = units.groupBy("crash_id", "veh_mod_year").agg(
         F.count("*").alias("_units"), F.sum("death_cnt").alias("_deaths")
     )
-    crash_year = latest_reports(reports).select("crash_id", F.year(TP.utc_date("crash_ts")).alias("_year"))
+    crash_year = latest_reports(reports, "crash_ts").select("crash_id", F.year(TP.utc_date("crash_ts")).alias("_year"))
     joined = per_year.join(crash_year, "crash_id")
     model_year = F.when(F.col("veh_mod_year").rlike(r"^[0-9]{4}$"), F.col("veh_mod_year").cast("int"))
     age = F.col("_year") - model_year

@@ -94,7 +94,12 @@ def _profile_one(name: str, df: DataFrame) -> DataFrame:
         if isinstance(dtype, (T.DoubleType, T.FloatType)):
             # -0.0 and 0.0 are one value, as Spark's own grouping treats them.
             value = F.when(value == 0, F.lit(0.0)).otherwise(value)
-        return value.cast("string")
+        if isinstance(dtype, T.TimestampType):
+            # As an instant: local time names two instants alike when clocks go back.
+            value = F.unix_micros(value)
+        text = value.cast("string")
+        # Long texts are told apart by their digest, which is all that is shuffled.
+        return F.when(F.octet_length(text) > 64, F.sha2(text, 256)).otherwise(text)
 
     long_form = df.select(
         F.explode(
@@ -264,3 +269,17 @@ JOIN (SELECT crash_id, unit_nbr FROM (SELECT DISTINCT * FROM crash_units) x
 def unit_rows_quarantine(units: DataFrame) -> DataFrame:
     """Every distinct row of unit keys whose rows disagree."""
     return split_unit_rows(units)[1]
+
+
+CHARGED_PERSONS_WITHOUT_RECORD_SQL = """
+SELECT crash_id, unit_nbr, prsn_nbr FROM crash_charges
+EXCEPT SELECT crash_id, unit_nbr, prsn_nbr FROM crash_persons
+"""
+
+
+def charged_persons_without_record(charges: DataFrame, persons: DataFrame) -> DataFrame:
+    """Persons named on a charge but absent from the person extract, each once.
+
+    A charge without a person number names a person the extract can't hold, and is listed too.
+    """
+    return charges.select(*S.PERSON_KEY).subtract(persons.select(*S.PERSON_KEY))

@@ -32,10 +32,15 @@ latest AS (
 CRASH_REPORT_LATEST_SQL = f"WITH {_LATEST_CTE} SELECT * FROM latest"
 
 
-def latest_reports(reports: DataFrame) -> DataFrame:
-    """One row per crash: its highest report version, all columns unchanged."""
-    best = reports.groupBy("crash_id").agg(F.max(F.struct("report_version", *_REPORT_REST)).alias("_r"))
-    return best.select("crash_id", *[F.col(f"_r.{c}").alias(c) for c in ("report_version", *_REPORT_REST)])
+def latest_reports(reports: DataFrame, *columns: str) -> DataFrame:
+    """One row per crash: its highest report version, with ``columns`` or else all columns.
+
+    Rows of one version are copies, so it makes no difference which is taken.
+    Naming the columns keeps the others, long narratives above all, out of the shuffle.
+    """
+    rest = columns or _REPORT_REST
+    best = reports.groupBy("crash_id").agg(F.max(F.struct("report_version", *rest)).alias("_r"))
+    return best.select("crash_id", *[F.col(f"_r.{c}").alias(c) for c in ("report_version", *rest)])
 
 
 def write_latest_reports(reports: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -107,7 +112,7 @@ FROM latest WHERE crash_ts IS NOT NULL GROUP BY 1, 2
 
 def weekly_county_crash_windows(reports: DataFrame) -> DataFrame:
     """Crashes per county in 7-day windows of crash time, by each crash's current report."""
-    current = latest_reports(reports).where(F.col("crash_ts").isNotNull())
+    current = latest_reports(reports, "crash_ts", "cnty_nm").where(F.col("crash_ts").isNotNull())
     return (
         current.select(TP.window_start("crash_ts").alias("window_start"), "cnty_nm", "crash_id")
         .groupBy("window_start", "cnty_nm")
@@ -126,7 +131,7 @@ FROM latest WHERE crash_ts IS NOT NULL GROUP BY 1, 2
 
 def hourly_weekday_profile(reports: DataFrame) -> DataFrame:
     """Crashes per (ISO weekday, UTC hour) of the current report's crash time."""
-    current = latest_reports(reports).where(F.col("crash_ts").isNotNull())
+    current = latest_reports(reports, "crash_ts").where(F.col("crash_ts").isNotNull())
     return (
         current.select(
             TP.utc_iso_weekday("crash_ts").alias("day_of_week"), TP.utc_hour("crash_ts").alias("hour"), "crash_id"
@@ -204,7 +209,7 @@ def county_death_ranking(units: DataFrame, reports: DataFrame) -> DataFrame:
     per_crash = units.groupBy("crash_id").agg(
         F.sum("death_cnt").alias("_deaths"), F.max((F.col("death_cnt") > 0).cast("int")).alias("_fatal")
     )
-    current = latest_reports(reports).select("crash_id", "cnty_nm")
+    current = latest_reports(reports, "cnty_nm").select("crash_id", "cnty_nm")
     joined = per_crash.join(current, "crash_id")
     counted = joined.groupBy("cnty_nm").agg(
         F.coalesce(F.sum("_deaths"), F.lit(0)).cast("long").alias("deaths"),
@@ -226,7 +231,7 @@ GROUP BY l.cnty_nm
 def alcohol_crashes_by_county(units: DataFrame, reports: DataFrame) -> DataFrame:
     """Distinct alcohol-related crashes per county of the current report."""
     alcohol = units.where(L.contains_any_ignore_case(ALCOHOL_FACTORS, "alcohol")).select("crash_id").distinct()
-    current = latest_reports(reports).select("crash_id", "cnty_nm")
+    current = latest_reports(reports, "cnty_nm").select("crash_id", "cnty_nm")
     return current.join(alcohol, "crash_id", "left_semi").groupBy("cnty_nm").agg(F.count("*").alias("crashes"))
 
 
@@ -241,7 +246,7 @@ FROM latest GROUP BY 1
 
 def speed_limit_fatal_share(reports: DataFrame) -> DataFrame:
     """Share of fatal crashes per posted speed limit (NULL: unknown) of the current report."""
-    current = latest_reports(reports)
+    current = latest_reports(reports, "crash_speed_limit", "crash_sev_id")
     limit = F.when(F.col("crash_speed_limit") > 0, F.col("crash_speed_limit"))
     fatal = (F.col("crash_sev_id") == S.FATAL_SEVERITY).cast("long")
     counted = current.groupBy(limit.alias("speed_limit")).agg(
@@ -286,9 +291,63 @@ def pedestrian_deaths_by_city(units: DataFrame, reports: DataFrame) -> DataFrame
         .groupBy("crash_id")
         .agg(F.sum("death_cnt").alias("_deaths"))
     )
-    current = latest_reports(reports).select("crash_id", "city_nm")
+    current = latest_reports(reports, "city_nm").select("crash_id", "city_nm")
     return (
         per_crash.join(current, "crash_id")
         .groupBy("city_nm")
         .agg(F.sum("_deaths").cast("long").alias("pedestrian_deaths"), F.count("*").alias("crashes"))
     )
+
+
+REPEAT_VIN_CRASH_TIMELINE_SQL = f"""
+WITH {_LATEST_CTE},
+pairs AS (SELECT DISTINCT vin, crash_id FROM crash_units WHERE regexp_full_match(vin, '[0-9A-HJ-NPR-Z]{{17}}')),
+repeated AS (SELECT * FROM pairs WHERE vin IN (SELECT vin FROM pairs GROUP BY vin HAVING count(*) > 1))
+SELECT vin, crash_id, crash_ts,
+       CAST(row_number() OVER (PARTITION BY vin ORDER BY crash_ts NULLS LAST, crash_id) AS INTEGER) AS place
+FROM repeated LEFT JOIN latest USING (crash_id)
+"""
+
+
+def repeat_vin_crash_timeline(units: DataFrame, reports: DataFrame) -> DataFrame:
+    """For each valid VIN found in several crashes, those crashes in order of time."""
+    pairs = units.where(L.valid_vin("vin")).select("vin", "crash_id").distinct()
+    repeated = pairs.groupBy("vin").agg(F.count("*").alias("n")).where("n > 1").select("vin")
+    times = latest_reports(reports, "crash_ts").select("crash_id", "crash_ts")
+    order = Window.partitionBy("vin").orderBy(F.col("crash_ts").asc_nulls_last(), "crash_id")
+    dated = pairs.join(repeated, "vin").join(times, "crash_id", "left")
+    return dated.select("vin", "crash_id", "crash_ts", F.row_number().over(order).alias("place"))
+
+
+CRASH_STATISTICS_YEARBOOK_SQL = f"""
+WITH {_LATEST_CTE},
+vehicles AS (SELECT crash_id, coalesce(max(tot_injry_cnt), 0) AS i, coalesce(max(death_cnt), 0) AS d
+             FROM crash_units GROUP BY crash_id, unit_nbr),
+facts AS (SELECT strftime(DATE '1970-01-01' + CAST(floor(epoch_us(crash_ts) / 86400000000) AS INTEGER), '%Y-%m') AS crash_month,
+                 cnty_nm, coalesce(i, 0) AS i, coalesce(d, 0) AS d
+          FROM latest LEFT JOIN (SELECT crash_id, sum(i) AS i, sum(d) AS d FROM vehicles GROUP BY crash_id) USING (crash_id))
+SELECT CASE grouping(crash_month, cnty_nm) WHEN 3 THEN 'all' WHEN 1 THEN 'month' WHEN 2 THEN 'county' ELSE 'month_county' END AS level,
+       crash_month, cnty_nm, count(*) AS crashes, count(*) FILTER (WHERE d > 0) AS fatal_crashes,
+       CAST(sum(i) AS BIGINT) AS injuries, CAST(sum(d) AS BIGINT) AS deaths
+FROM facts GROUP BY CUBE (crash_month, cnty_nm)
+"""
+
+
+def crash_statistics_yearbook(reports: DataFrame, units: DataFrame) -> DataFrame:
+    """Crashes, fatal crashes, injuries and deaths by month and county, with subtotals and the total.
+
+    Crashes count by their current report and every unit counts once, with its highest counters.
+    """
+    vehicles = units.groupBy(*S.UNIT_KEY).agg(F.max("tot_injry_cnt").alias("i"), F.max("death_cnt").alias("d"))
+    harmed = vehicles.groupBy("crash_id").agg(F.sum("i").alias("i"), F.sum("d").alias("d"))
+    month = F.date_format(TP.utc_date("crash_ts"), "yyyy-MM").alias("crash_month")
+    facts = latest_reports(reports, "crash_ts", "cnty_nm").join(harmed, "crash_id", "left")
+    level = F.when(F.grouping_id() == 3, "all").when(F.grouping_id() == 1, "month").when(F.grouping_id() == 2, "county")
+    totals = facts.select(month, "cnty_nm", "i", "d").cube("crash_month", "cnty_nm").agg(
+        level.otherwise("month_county").alias("level"),
+        F.count("*").alias("crashes"),
+        F.count_if(F.col("d") > 0).alias("fatal_crashes"),
+        F.coalesce(F.sum("i"), F.lit(0)).alias("injuries"),
+        F.coalesce(F.sum("d"), F.lit(0)).alias("deaths"),
+    )
+    return totals.select("level", "crash_month", "cnty_nm", "crashes", "fatal_crashes", "injuries", "deaths")

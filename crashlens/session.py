@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     # Coalesce shuffle partitions to the advisory size rather than to the core count.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Delete checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -41,6 +43,9 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        on_one_machine = spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
+        if not on_one_machine and root.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -67,13 +72,9 @@ def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
 
 
 def spread_for_iterations(df: DataFrame) -> DataFrame:
-    """At least one partition per core for data that iterative algorithms scan many times.
+    """``df`` dealt out to all cores, for algorithms that scan it many times.
 
     Adaptive execution packs small results into few partitions, which is right
-    for one pass but leaves cores idle in every iteration of an algorithm that
-    rescans cached data. Partition counts are only ever raised.
+    for one pass but leaves cores idle in every later one.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

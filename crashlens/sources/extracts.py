@@ -57,7 +57,28 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     building a query over the extract starts no Spark job.
     """
     declared = S.SCHEMAS[name]
-    return conform(spark.read.schema(declared).parquet(extract_path(folder, name)), declared, name)
+    df = spark.read.schema(declared).parquet(extract_path(folder, name))
+    # The declared schema would read an absent column as NULL, so the first file's footer is checked.
+    present = footer_columns(df)
+    missing = [c for c in declared.names if present is not None and c not in present]
+    if missing:
+        raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
+    return conform(df, declared, name)
+
+
+def footer_columns(df: DataFrame) -> set[str] | None:
+    """Lower-case column names in the first Parquet file of ``df``, read without a Spark job; None without files."""
+    files = df._jdf.inputFiles()
+    if not len(files):
+        return None
+    spark = df.sparkSession
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[0]))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
+    try:
+        return {f.getName().lower() for f in reader.getFileMetaData().getSchema().getFields()}
+    finally:
+        reader.close()
 
 
 def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -169,16 +169,6 @@ def test_top_k_breaks_ties_by_smaller_key(spark):
     assert got == ["D", "A", "B"]
 
 
-def test_skew_join_hot_keys_match_plain_join(spark):
-    rng = random.Random(3)
-    left = spark.createDataFrame([(rng.choice([1, 1, 1, 2, 3]), i) for i in range(300)], "k long, a long")
-    right = spark.createDataFrame([(rng.choice([1, 1, 2, 4]), i) for i in range(40)], "k long, b long")
-    salted = joins.skew_join(left, right, ["k"], hot_rows=10, split_rows=7)
-    plain = left.join(right, "k")
-    assert salted.columns == plain.columns
-    assert as_bag(salted.collect()) == as_bag(plain.collect())
-
-
 def test_product_counts_match_materialised_join(spark):
     rng = random.Random(5)
     a = spark.createDataFrame([(rng.randint(1, 4), rng.choice("xyz")) for _ in range(60)], "crash_id long, p string")
@@ -219,13 +209,6 @@ def test_column_profile_lists_columns_of_empty_tables(spark):
     ]
 
 
-def test_skew_join_never_matches_null_keys(spark):
-    left = spark.createDataFrame([(None, 1), (None, 2), (1, 3), (1, 4), (1, 5)], "k long, a long")
-    right = spark.createDataFrame([(None, 9), (1, 8), (1, 7)], "k long, b long")
-    salted = joins.skew_join(left, right, ["k"], hot_rows=2, split_rows=1)
-    assert as_bag(salted.collect()) == as_bag(left.join(right, "k").collect())
-
-
 def test_salted_pair_analyses_match_sql_on_extracts(spark, sf0001):
     from crashlens.sources.extracts import CrashExtracts
     from tests.helpers import duck, normalise

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from crashlens import schema as S
+from crashlens.operators import clustering, graph
 from crashlens.plans import exploration as X
 from crashlens.sources.extracts import CrashExtracts
 
@@ -117,3 +118,20 @@ def test_location_clusters_are_stable_partition(extracts):
         own = (p[0] - centres[r.cluster][0]) ** 2 + (p[1] - centres[r.cluster][1]) ** 2
         best = min((p[0] - c[0]) ** 2 + (p[1] - c[1]) ** 2 for c in centres.values())
         assert own <= best + 1e-9
+
+
+def test_a_long_chain_of_links_is_one_group(spark):
+    edges = spark.range(60).selectExpr("id as src", "id + 1 as dst")
+    assert {r.component for r in graph.connected_components(edges).collect()} == {0}
+
+
+def test_centres_that_do_not_settle_are_an_error(spark):
+    points = spark.range(400).selectExpr("sin(id * 7.3) as x", "cos(id * 3.1) as y")
+    with pytest.raises(RuntimeError, match="still move"):
+        clustering.kmeans_2d(points, "x", "y", 9, max_rounds=1)
+
+
+def test_frequent_charges_among_many_distinct_texts(spark):
+    charges = spark.range(60_000).selectExpr("case when id % 50 = 0 then 'common' when id % 400 = 1 then 'rare' else cast(id as string) end as charge")
+    found = {r.charge: r.est_rows for r in X.frequent_charge_texts(charges).collect()}
+    assert found.keys() == {"common"} and abs(found["common"] - 1200) <= 300

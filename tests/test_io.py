@@ -116,3 +116,10 @@ def test_report_rows_round_trip_with_microseconds(spark, scratch, sf0001, fmt):
     reports = CrashExtracts(spark, sf0001).reports
     back = sinks.export_table(spark, reports, tempfile.mkdtemp(dir=scratch, prefix=f"reports-{fmt}-") + "/out", fmt)
     assert as_bag(back.collect()) == as_bag(reports.collect())
+
+
+def test_parquet_extract_without_a_required_column_fails(spark, sf0001, scratch):
+    folder = tempfile.mkdtemp(dir=scratch, prefix="short-")
+    CrashExtracts(spark, sf0001).units.drop("veh_make_id").write.parquet(f"{folder}/crash_units.parquet")
+    with pytest.raises(MissingColumnsError, match="veh_make_id"):
+        CrashExtracts(spark, folder).units

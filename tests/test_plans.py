@@ -8,7 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crashlens import jobs
+from crashlens import schema as S
 from crashlens.operators import joins, ranking
+from crashlens.plans import analyses
 from tests.helpers import as_bag
 
 LAZY = [
@@ -89,3 +91,27 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         x.units.repartition(rng.randint(2, 9)), x.persons.repartition(rng.randint(2, 9))
     ).collect()
     assert as_bag(base) == as_bag(shuffled)
+
+
+@pytest.mark.parametrize("name", ["weekly_county_crash_windows", "hourly_weekday_profile", "county_death_ranking", "alcohol_crashes_by_county", "speed_limit_fatal_share", "pedestrian_deaths_by_city", "vehicle_age_fatality_rate"])
+def test_report_queries_do_not_read_narratives(spark, sf001, name):
+    assert "narrative" not in _plan(getattr(jobs, name)(spark, sf001))
+
+
+def test_spark_splits_a_hot_crash_in_pair_joins(spark):
+    settings = {"skewJoin.skewedPartitionThresholdInBytes": "10k", "skewJoin.skewedPartitionFactor": "1.5", "advisoryPartitionSizeInBytes": "10k", "coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(f"spark.sql.adaptive.{k}") for k in settings}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    units = spark.range(40_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) as crash_id", "'Y' as veh_hnr_fl", *[f"cast(id as string) as {c}" for c in S.UNIT_COLUMNS if c not in ("crash_id", "veh_hnr_fl")])
+    persons = spark.range(2000, numPartitions=8).selectExpr("id as crash_id", "'DRIVER LICENSE' as drvr_lic_type_id", *[f"cast(id as string) as {c}" for c in analyses.PERSON_PAIR_COLUMNS if c != "drvr_lic_type_id"])
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for k, v in settings.items():
+            spark.conf.set(f"spark.sql.adaptive.{k}", v)
+        pairs = analyses.licensed_hit_and_run_pairs(units, persons)
+        pairs.collect()
+        assert "skewed" in _plan(pairs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        for k, v in before.items():
+            spark.conf.set(f"spark.sql.adaptive.{k}", v)

@@ -4,10 +4,13 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens import jobs
 from crashlens import schema as S
+from crashlens.plans import models, quality
 from crashlens.sources.extracts import CrashExtracts
+from tests.helpers import duck
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
@@ -62,3 +65,22 @@ def test_normalised_make_counts(spark, folder):
             expected[r.veh_make_id.strip().upper()] += 1
     got = {r.make: r.units for r in jobs.normalised_make_counts(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def test_fatality_holdout_rows_equal_sql(spark, sf001, odd):
+    known = "CASE WHEN prsn_injry_sev_id NOT IN ('UNKNOWN', 'NA') THEN prsn_injry_sev_id END"
+    for folder in (sf001, odd):
+        x = CrashExtracts(spark, folder)
+        expected = duck(folder).sql(f"SELECT count(*) FROM (SELECT 1 FROM crash_persons GROUP BY crash_id, unit_nbr, prsn_nbr HAVING count(DISTINCT {known}) = 1)")
+        assert models.fatality_examples(x.persons, x.units).count() == expected.fetchall()[0][0]
+
+
+def test_quality_profile_does_not_depend_on_the_time_zone(spark):
+    hour = 3_600_000_000
+    times = spark.createDataFrame([(1730615400_000_000,), (1730615400_000_000 + hour,)], "m long").select(F.timestamp_micros("m").alias("t"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        assert quality._profile_one("reports", times).first().distinct_values == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

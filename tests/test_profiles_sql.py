@@ -56,6 +56,9 @@ CASES = [
     ("alcohol_crashes_by_county", R.ALCOHOL_CRASHES_BY_COUNTY_SQL, False),
     ("speed_limit_fatal_share", R.SPEED_LIMIT_FATAL_SHARE_SQL, False),
     ("late_report_summary", R.LATE_REPORT_SUMMARY_SQL, False),
+    ("charged_persons_without_record", Q.CHARGED_PERSONS_WITHOUT_RECORD_SQL, False),
+    ("repeat_vin_crash_timeline", R.REPEAT_VIN_CRASH_TIMELINE_SQL, False),
+    ("crash_statistics_yearbook", R.CRASH_STATISTICS_YEARBOOK_SQL, False),
     ("pedestrian_deaths_by_city", R.PEDESTRIAN_DEATHS_BY_CITY_SQL, False),
 ]
 
