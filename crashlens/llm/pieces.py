@@ -28,7 +28,7 @@ from crashlens.llm.common import table, tokenizer_file
 BLANK = "▁"
 WORD_START = re.compile(rf"(?<=[^{BLANK}])(?={BLANK})")
 CACHED_WORDS = 1 << 18
-CACHED_PAIRS = 1 << 19
+CACHED_PAIRS = 1 << 18
 
 
 class PieceVocabulary:
@@ -50,6 +50,8 @@ class PieceVocabulary:
         if any(BLANK in piece.lstrip(BLANK) for piece in self.ids):
             raise ValueError("pieces that span words are not supported")
         self.adjacent = functools.lru_cache(CACHED_PAIRS)(self._adjacent)
+        self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
+        self.part = functools.lru_cache(CACHED_WORDS)(self._part)
         self.word = functools.lru_cache(CACHED_WORDS)(self._word)
 
     def _adjacent(self, left: str, right: str) -> bool:
@@ -70,16 +72,18 @@ class PieceVocabulary:
     def search(self, text: str):
         """Yield the pieces of ``text`` in order, each as soon as it is final."""
         window = {0: ("", None)}  # boundary -> (last piece, path before it)
+        ids, adjacent, longest = self.ids, self.adjacent, self.longest
         for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                if (before := window.get(start)) is None:
-                    continue
+            # One piece always fits, as every beginning of a text has an encoding.
+            for start in range(end - longest if end > longest else 0, end):
                 piece = text[start:end]
-                if (piece in self.ids or end - start == 1) and (not before[0] or self.adjacent(before[0], piece)):
-                    window[end] = (piece, before)
-                    break
-            window.pop(end - self.longest, None)
-            if end % (4 * self.longest) == 0:
+                if piece in ids or start == end - 1:
+                    before = window[start]
+                    if not before[0] or adjacent(before[0], piece):
+                        window[end] = (piece, before)
+                        break
+            window.pop(end - longest, None)
+            if end % (4 * longest) == 0:
                 final, window = self._converged(window)
                 yield from final
         last, path = window[len(text)], []
@@ -114,8 +118,17 @@ class PieceVocabulary:
             rebuilt[boundary] = known[rest]
         return final, rebuilt
 
+    def _part(self, part: str) -> list[int]:
+        return [i for piece in self.search(part) for i in self._piece_ids(piece)]
+
     def _word(self, word: str) -> np.ndarray:
-        return np.array([i for piece in self.search(word) for i in self._piece_ids(piece)], np.int32)
+        """Ids of one word, searched in parts: all paths meet between two characters that no piece joins."""
+        ids, start = [], 0
+        for i in range(1, len(word)):
+            if word[i - 1 : i + 1] not in self.joined:
+                ids += self.part(word[start:i])
+                start = i
+        return np.array(ids + self.part(word[start:]), np.int32)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the whole text, with the model's leading blank."""
