@@ -209,14 +209,14 @@ def test_column_profile_lists_columns_of_empty_tables(spark):
     ]
 
 
-def test_salted_pair_analyses_match_sql_on_extracts(spark, sf0001):
+def test_pair_analyses_match_sql_on_extracts(spark, sf0001):
     from crashlens.sources.extracts import CrashExtracts
     from tests.helpers import duck, normalise
 
     x = CrashExtracts(spark, sf0001)
     con = duck(sf0001)
-    pairs = A.licensed_hit_and_run_pairs(x.units, x.persons, hot_rows=3, split_rows=2)
-    damage = A.insured_severe_no_property_damage(x.damages, x.units, hot_rows=3, split_rows=2)
+    pairs = A.licensed_hit_and_run_pairs(x.units, x.persons)
+    damage = A.insured_severe_no_property_damage(x.damages, x.units)
     assert as_bag(normalise(pairs.collect())) == as_bag(con.sql(A.LICENSED_HIT_AND_RUN_PAIRS_SQL).fetchall())
     assert as_bag(normalise(damage.collect())) == as_bag(con.sql(A.INSURED_SEVERE_NO_PROPERTY_DAMAGE_SQL).fetchall())
 
