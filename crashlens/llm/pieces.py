@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -47,6 +48,9 @@ class PieceVocabulary:
         self.byte_ids = {b: i for i, b in self.bytes.items()}
         self.silent = {i for i in ids if sp.is_control(i)}
         self.longest = max(map(len, self.ids))
+        self.reach = {}  # last two characters -> length of the longest piece that ends with them
+        for piece in self.ids:
+            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
         if any(BLANK in piece.lstrip(BLANK) for piece in self.ids):
             raise ValueError("pieces that span words are not supported")
         self.adjacent = functools.lru_cache(CACHED_PAIRS)(self._adjacent)
@@ -72,10 +76,11 @@ class PieceVocabulary:
     def search(self, text: str):
         """Yield the pieces of ``text`` in order, each as soon as it is final."""
         window = {0: ("", None)}  # boundary -> (last piece, path before it)
-        ids, adjacent, longest = self.ids, self.adjacent, self.longest
+        ids, adjacent, longest, reach = self.ids, self.adjacent, self.longest, self.reach
         for end in range(1, len(text) + 1):
             # One piece always fits, as every beginning of a text has an encoding.
-            for start in range(end - longest if end > longest else 0, end):
+            furthest = end - reach.get(text[end - 2 : end], 1) if end > 1 else 0
+            for start in range(furthest if furthest > 0 else 0, end):
                 piece = text[start:end]
                 if piece in ids or start == end - 1:
                     before = window[start]
@@ -121,23 +126,23 @@ class PieceVocabulary:
     def _part(self, part: str) -> list[int]:
         return [i for piece in self.search(part) for i in self._piece_ids(piece)]
 
-    def _word(self, word: str) -> np.ndarray:
-        """Ids of one word, searched in parts: all paths meet between two characters that no piece joins."""
-        ids, start = [], 0
+    def _word(self, word: str) -> bytes:
+        """32-bit ids of a blank and ``word``, searched in parts: all paths meet between two characters that no piece joins."""
+        word = BLANK + word
+        ids, start, joined = [], 0, self.joined
         for i in range(1, len(word)):
-            if word[i - 1 : i + 1] not in self.joined:
+            if word[i - 1 : i + 1] not in joined:
                 ids += self.part(word[start:i])
                 start = i
-        return np.array(ids + self.part(word[start:]), np.int32)
+        return array("i", ids + self.part(word[start:])).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the whole text, with the model's leading blank."""
         if not text:
             return np.empty(0, np.int32)
         marked = BLANK + text.replace(" ", BLANK)
-        if BLANK + BLANK in marked:
-            return np.concatenate([self.word(w) for w in WORD_START.split(marked)])
-        return np.concatenate([self.word(BLANK + w) for w in marked[1:].split(BLANK)])
+        words = [w[1:] for w in WORD_START.split(marked)] if BLANK + BLANK in marked else marked[1:].split(BLANK)
+        return np.frombuffer(b"".join(map(self.word, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """Text of the ids; bytes that are not UTF-8 become replacement characters."""
