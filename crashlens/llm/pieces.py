@@ -28,8 +28,8 @@ from crashlens.llm.common import table, tokenizer_file
 
 BLANK = "▁"
 WORD_START = re.compile(rf"(?<=[^{BLANK}])(?={BLANK})")
-CACHED_WORDS = 1 << 18
-CACHED_PAIRS = 1 << 18
+CACHED_WORDS = 1 << 16
+CACHED_PAIRS = 1 << 17
 
 
 class PieceVocabulary:
