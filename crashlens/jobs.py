@@ -16,11 +16,13 @@ from crashlens import schema as S
 from crashlens.plans import analyses as A
 from crashlens.plans import as_asked as W
 from crashlens.plans import exploration as X
+from crashlens.plans import facts as FT
 from crashlens.plans import models as M
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import report_job
 from crashlens.plans import reports as R
+from crashlens.plans import streets as ST
 from crashlens.session import job_folder
 from crashlens.sources import sinks
 from crashlens.sources.extracts import CrashExtracts
@@ -414,3 +416,22 @@ def repeat_vin_crash_timeline(spark: SparkSession, folder: str) -> DataFrame:
 def crash_statistics_yearbook(spark: SparkSession, folder: str) -> DataFrame:
     x = _x(spark, folder)
     return R.crash_statistics_yearbook(x.reports, x.units)
+
+
+def high_injury_streets(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.high_injury_streets(_x(spark, folder).reports)
+
+
+def secondary_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.secondary_crashes(_x(spark, folder).reports)
+
+
+def contributing_factor_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return FT.contributing_factor_sets(_x(spark, folder).units)
+
+
+def unit_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the vehicle fact table and the rows it leaves out; returns the table written."""
+    x = _x(spark, folder)
+    facts, _ = FT.write_unit_facts(x.units, x.persons, x.reports, job_folder(spark, "unit_fact_table", folder))
+    return spark.read.parquet(facts)
