@@ -28,6 +28,7 @@ from crashlens.llm.common import table, tokenizer_file
 
 BLANK = "▁"
 WORD_START = re.compile(rf"(?<=[^{BLANK}])(?={BLANK})")
+NEVER = float("-inf")
 CACHED_WORDS = 1 << 16
 CACHED_PAIRS = 1 << 17
 
@@ -48,26 +49,57 @@ class PieceVocabulary:
         self.byte_ids = {b: i for i, b in self.bytes.items()}
         self.silent = {i for i in ids if sp.is_control(i)}
         self.longest = max(map(len, self.ids))
-        self.reach = {}  # last two characters -> length of the longest piece that ends with them
+        endings = {}
         for piece in self.ids:
-            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
+            endings.setdefault(piece[-3:], {1, 2}).add(len(piece))
+        # Last three characters -> lengths of the pieces that end with them, longest first.
+        self.lengths = {end: tuple(sorted(lengths, reverse=True)) for end, lengths in endings.items()}
         if any(BLANK in piece.lstrip(BLANK) for piece in self.ids):
             raise ValueError("pieces that span words are not supported")
+        self.edges = functools.lru_cache(CACHED_WORDS)(self._edges)
         self.adjacent = functools.lru_cache(CACHED_PAIRS)(self._adjacent)
         self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.part = functools.lru_cache(CACHED_WORDS)(self._part)
         self.word = functools.lru_cache(CACHED_WORDS)(self._word)
 
-    def _adjacent(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces gives just these two pieces."""
-        parts = list(left + right)
+    def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
+        """First and last symbols that ``piece`` has while its characters merge, each with the score of the merge that ends it.
+
+        None for a piece that merging does not give.
+        """
+        parts, first, last = list(piece), [], []
         while len(parts) > 1:
             merges = [(-self.scores[m], i) for i in range(len(parts) - 1) if (m := parts[i] + parts[i + 1]) in self.scores]
             if not merges:
-                break
-            i = min(merges)[1]
+                return None
+            cost, i = min(merges)
+            if i == 0:
+                first.append((parts[0], -cost))
+            if i == len(parts) - 2:
+                last.append((parts[-1], -cost))
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts == [left, right]
+        return [*first, (piece, NEVER)], [*last, (piece, NEVER)]
+
+    def _adjacent(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both pieces gives just these two pieces.
+
+        It does unless two symbols that meet at the boundary merge before either is used up on its own side.
+        """
+        lefts, rights = self.edges(left), self.edges(right)
+        if lefts is None or rights is None:
+            return False
+        lefts, rights, scores, i, j = lefts[1], rights[0], self.scores, 0, 0
+        while True:
+            (a, a_ends), (b, b_ends) = lefts[i], rights[j]
+            score = scores.get(a + b)
+            if score is not None and score > a_ends and score >= b_ends:
+                return False
+            if a_ends == b_ends == NEVER:
+                return True
+            if a_ends >= b_ends:
+                i += 1
+            else:
+                j += 1
 
     def _piece_ids(self, piece: str) -> list[int]:
         found = self.ids.get(piece)
@@ -76,20 +108,20 @@ class PieceVocabulary:
     def search(self, text: str):
         """Yield the pieces of ``text`` in order, each as soon as it is final."""
         window = {0: ("", None)}  # boundary -> (last piece, path before it)
-        ids, adjacent, longest, reach = self.ids, self.adjacent, self.longest, self.reach
+        ids, adjacent, lengths, longest = self.ids, self.adjacent, self.lengths, self.longest
         for end in range(1, len(text) + 1):
             # One piece always fits, as every beginning of a text has an encoding.
-            furthest = end - reach.get(text[end - 2 : end], 1) if end > 1 else 0
-            for start in range(furthest if furthest > 0 else 0, end):
-                piece = text[start:end]
-                if piece in ids or start == end - 1:
-                    before = window[start]
+            for length in lengths.get(text[end - 3 : end], (2, 1)) if end > 2 else range(end, 0, -1):
+                if length > end:
+                    continue
+                piece = text[end - length : end]
+                if piece in ids or length == 1:
+                    before = window[end - length]
                     if not before[0] or adjacent(before[0], piece):
                         window[end] = (piece, before)
                         break
-            window.pop(end - longest, None)
             if end % (4 * longest) == 0:
-                final, window = self._converged(window)
+                final, window = self._converged({b: window[b] for b in range(end - longest + 1, end + 1)})
                 yield from final
         last, path = window[len(text)], []
         while last[1] is not None:
@@ -124,7 +156,8 @@ class PieceVocabulary:
         return final, rebuilt
 
     def _part(self, part: str) -> list[int]:
-        return [i for piece in self.search(part) for i in self._piece_ids(piece)]
+        found = self.ids.get(part)
+        return [found] if found is not None else [i for piece in self.search(part) for i in self._piece_ids(piece)]
 
     def _word(self, word: str) -> bytes:
         """32-bit ids of a blank and ``word``, searched in parts: all paths meet between two characters that no piece joins."""
