@@ -2,6 +2,7 @@
 
     python -m crashlens report --extracts /data/extracts --out /data/reports --format csv
     spark-submit --py-files crashlens.zip crashlens/__main__.py report --extracts ... --out ...
+    python -m crashlens report --extract-format csv --table crash_units=/in/units_2024.csv ... --folder 1=/out/males ...
     python -m crashlens query fatal_no_airbag_makes --extracts /data/extracts --show 20
     python -m crashlens query crash_report_latest --extracts /data/extracts --out /data/current --format parquet
     python -m crashlens list
@@ -26,14 +27,25 @@ def _queries() -> dict:
     }
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, path = text.partition("=")
+    if not (name and equals and path):
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=PATH")
+    return name, path
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="crashlens", description=__doc__.splitlines()[0])
     parser.add_argument("--master", help="Spark master; omit under spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
 
     report = sub.add_parser("report", help="run the ten analyses and write each to its own folder")
-    report.add_argument("--extracts", required=True, help="folder with one Parquet file per extract")
-    report.add_argument("--out", required=True, help="folder that receives one sub-folder per analysis")
+    report.add_argument("--extracts", help="folder with one file per extract, named after its table")
+    report.add_argument("--extract-format", default="parquet", choices=("parquet", "csv"))
+    report.add_argument("--table", type=_pair, action="append", default=[], metavar="TABLE=PATH", help="where one extract lies")
+    report.add_argument("--out", help="folder that receives one sub-folder per analysis")
+    report.add_argument("--folder", type=_pair, action="append", default=[], metavar="NUMBER=PATH", help="output folder of one analysis")
+    report.add_argument("--part-files", action="store_true", help="let large results have several part files")
     report.add_argument("--format", default="csv", choices=FORMATS)
     report.add_argument("--only", type=int, nargs="*", help="analysis numbers to run (default: all)")
 
@@ -56,7 +68,14 @@ def main(argv: list[str] | None = None) -> int:
         from crashlens.plans.report_job import ANALYSES, run_report
         from crashlens.sources.extracts import CrashExtracts
 
-        run = run_report(CrashExtracts(spark, args.extracts), args.out, args.format, only=set(args.only or []) or None)
+        run = run_report(
+            CrashExtracts(spark, args.extracts, args.extract_format, dict(args.table)),
+            args.out,
+            args.format,
+            single_file=not args.part_files,
+            only=set(args.only or []) or None,
+            out_folders={int(number): path for number, path in args.folder},
+        )
         for analysis in ANALYSES:
             if analysis.number in run.rows_written:
                 summary = run.summaries[analysis.number]

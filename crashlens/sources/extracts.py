@@ -8,6 +8,7 @@ the whole column into text.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,13 +52,18 @@ def conform(df: DataFrame, declared: T.StructType, table: str = "extract") -> Da
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet extract read with its declared schema.
+    """One Parquet extract of ``folder`` read with its declared schema."""
+    return read_parquet_extract(spark, extract_path(folder, name), name)
+
+
+def read_parquet_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One Parquet extract, whatever its file is called, read with its declared schema.
 
     Declaring the schema binds columns by name and skips footer inference, so
     building a query over the extract starts no Spark job.
     """
     declared = S.SCHEMAS[name]
-    df = spark.read.schema(declared).parquet(extract_path(folder, name))
+    df = spark.read.schema(declared).parquet(path)
     # The declared schema would read an absent column as NULL, so the first file's footer is checked.
     present = footer_columns(df)
     missing = [c for c in declared.names if present is not None and c not in present]
@@ -101,25 +107,33 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class CrashExtracts:
-    """The crash extracts of one folder, each read on first use."""
+    """The crash extracts, each read on first use.
+
+    ``paths`` names where single extracts lie; the others are files of
+    ``folder`` named after their table. ``fmt`` is 'parquet' or 'csv'.
+    """
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
     fmt: str = "parquet"
+    paths: Mapping[str, str] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            if self.fmt == "parquet":
-                self._cache[name] = read_extract(self.spark, self.folder, name)
-            elif self.fmt == "csv":
-                self._cache[name] = read_csv_extract(
-                    self.spark, extract_path(self.folder, name, "csv"), name
-                )
-            else:
+            readers = {"parquet": read_parquet_extract, "csv": read_csv_extract}
+            if self.fmt not in readers:
                 raise ValueError(f"unsupported extract format: {self.fmt}")
+            self._cache[name] = readers[self.fmt](self.spark, self.path(name), name)
         return self._cache[name]
 
+    def path(self, name: str) -> str:
+        if name in self.paths:
+            return self.paths[name]
+        if self.folder is None:
+            raise ValueError(f"no path given for {name}")
+        return extract_path(self.folder, name, self.fmt)
+
     @property
     def units(self) -> DataFrame:
         return self.table(S.UNITS)

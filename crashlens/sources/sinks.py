@@ -13,7 +13,7 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 FORMATS = ("csv", "json", "parquet", "orc")
@@ -56,7 +56,7 @@ def write_result(
     df: DataFrame,
     path: str,
     fmt: str = "csv",
-    sort_by: list[str] | None = None,
+    sort_by: list[str | Column] | None = None,
     single_file: bool = True,
 ) -> None:
     """Replace the folder ``path`` with ``df`` in ``fmt``; rows sorted by ``sort_by`` within each file."""

@@ -10,7 +10,7 @@ from crashlens import schema as S
 from crashlens.plans import report_job
 from crashlens.sources import sinks
 from crashlens.sources.extracts import CrashExtracts, MissingColumnsError, read_csv_extract
-from tests.helpers import as_bag, duck
+from tests.helpers import as_bag, assert_same, duck
 
 DAMAGE_SCHEMA = T.StructType(
     [T.StructField("crash_id", T.LongType()), T.StructField("damaged_property", T.StringType())]
@@ -98,6 +98,23 @@ def test_report_writes_ten_folders_and_survives_rerun(spark, scratch, sf001):
     assert table.columns == ["analysis", "rows_written"] and table.count() == 10
 
 
+def test_report_from_csv_files_to_named_folders(spark, scratch, odd):
+    source = CrashExtracts(spark, odd)
+    home = tempfile.mkdtemp(dir=scratch, prefix="csv-report-")
+    paths = {}
+    for name, called in ((S.UNITS, "u 1.txt"), (S.PERSONS, "people"), (S.CHARGES, "c.csv"), (S.DAMAGES, "d")):
+        paths[name] = f"{home}/{called}"
+        sinks.write_result(source.table(name), paths[name], "csv")
+    x = CrashExtracts(spark, fmt="csv", paths=paths)
+    folders = {a.number: f"{home}/out-{a.number}" for a in report_job.ANALYSES}
+    run = report_job.run_report(x, out_folders=folders)
+    assert run.folders == folders
+    assert all(len(_data_files(folder)) == 1 for folder in folders.values())
+    assert_same(report_job.answer_table(x, run), duck(odd), report_job.REPORT_ANSWERS_SQL)
+    with pytest.raises(ValueError, match="no output folder"):
+        report_job.run_report(x, out_folders={1: folders[1]})
+
+
 def test_csv_extract_folder_loads_all_tables(spark, scratch, sf0001):
     parquet = CrashExtracts(spark, sf0001)
     folder = tempfile.mkdtemp(dir=scratch, prefix="csv-extracts-")
