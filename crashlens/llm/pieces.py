@@ -29,7 +29,7 @@ from crashlens.llm.common import table, tokenizer_file
 BLANK = "▁"
 WORD_START = re.compile(rf"(?<=[^{BLANK}])(?={BLANK})")
 NEVER = float("-inf")
-CACHED_WORDS = 1 << 16
+CACHED_WORDS = 1 << 18
 CACHED_PAIRS = 1 << 17
 
 
@@ -48,6 +48,7 @@ class PieceVocabulary:
         self.bytes = {i: int(self.strings[i][3:5], 16) for i in ids if sp.is_byte(i)}
         self.byte_ids = {b: i for i, b in self.bytes.items()}
         self.silent = {i for i in ids if sp.is_control(i)}
+        self.special = np.array([i in self.bytes or i in self.silent for i in ids])
         self.longest = max(map(len, self.ids))
         endings = {}
         for piece in self.ids:
@@ -56,10 +57,10 @@ class PieceVocabulary:
         self.lengths = {end: tuple(sorted(lengths, reverse=True)) for end, lengths in endings.items()}
         if any(BLANK in piece.lstrip(BLANK) for piece in self.ids):
             raise ValueError("pieces that span words are not supported")
-        self.edges = functools.lru_cache(CACHED_WORDS)(self._edges)
+        self.edges = functools.lru_cache(CACHED_PAIRS)(self._edges)
         self.adjacent = functools.lru_cache(CACHED_PAIRS)(self._adjacent)
         self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        self.part = functools.lru_cache(CACHED_WORDS)(self._part)
+        self.part = functools.lru_cache(CACHED_PAIRS)(self._part)
         self.word = functools.lru_cache(CACHED_WORDS)(self._word)
 
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
@@ -177,12 +178,15 @@ class PieceVocabulary:
         words = [w[1:] for w in WORD_START.split(marked)] if BLANK + BLANK in marked else marked[1:].split(BLANK)
         return np.frombuffer(b"".join(map(self.word, words)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """Text of the ids; bytes that are not UTF-8 become replacement characters."""
-        if self.bytes.keys().isdisjoint(ids) and self.silent.isdisjoint(ids):
-            text = "".join(map(self.strings.__getitem__, ids))
+        if not self.special[ids].any():
+            text = "".join(map(self.strings.__getitem__, ids.tolist()))
         else:
-            raw = b"".join(bytes([self.bytes[i]]) if i in self.bytes else b"" if i in self.silent else self.strings[i].encode() for i in ids)
+            raw = b"".join(
+                bytes([self.bytes[i]]) if i in self.bytes else b"" if i in self.silent else self.strings[i].encode()
+                for i in ids.tolist()
+            )
             text = raw.decode("utf-8", "replace")
         return text.replace(BLANK, " ").removeprefix(" ")
 
@@ -192,8 +196,18 @@ def vocabulary(model: bytes) -> PieceVocabulary:
     return PieceVocabulary(model)
 
 
-def piece_functions(spark: SparkSession, model_path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """(encode, decode): column functions from text to an array of ids, and back.
+def _id_lists(texts: list[np.ndarray | None]) -> pa.Array:
+    """Ids of texts as one Arrow array; None stays NULL."""
+    ends = np.cumsum([0] + [0 if ids is None else len(ids) for ids in texts], dtype=np.int32)
+    flat = np.concatenate([np.empty(0, np.int32), *(ids for ids in texts if ids is not None)])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=pa.array([ids is None for ids in texts], pa.bool_()))
+
+
+def piece_functions(spark: SparkSession, model_path: str) -> tuple[Callable[[Column], Column], ...]:
+    """(encode, decode, encode_checked): column functions from text to an array of ids, and back.
+
+    ``encode_checked`` gives the ids and whether decoding them gives the text
+    back, both in one Python worker, so no ids travel to a second one.
 
     NULL texts and NULL arrays stay NULL; an empty text has no ids. Ids equal
     those of the sentencepiece library for BPE models with byte fallback and
@@ -205,19 +219,29 @@ def piece_functions(spark: SparkSession, model_path: str) -> tuple[Callable[[Col
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encode_one = vocabulary(shared.value).encode
-        return pa.array([encode_one(t.as_py()) if t.is_valid else None for t in texts], pa.list_(pa.int32()))
+        return _id_lists([encode_one(t.as_py()) if t.is_valid else None for t in texts])
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         decode_one = vocabulary(shared.value).decode
-        return pa.array([None if not i.is_valid else decode_one(i.values.to_pylist()) for i in ids], pa.string())
+        return pa.array([None if not i.is_valid else decode_one(i.values.to_numpy(zero_copy_only=False)) for i in ids], pa.string())
+
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def encode_checked(texts: pa.Array) -> pa.Array:
+        pieces, ids, same = vocabulary(shared.value), [], []
+        for text in texts:
+            text = text.as_py()
+            ids.append(None if text is None else pieces.encode(text))
+            same.append(text is None or pieces.decode(ids[-1]) == text)
+        return pa.StructArray.from_arrays([_id_lists(ids), pa.array(same, pa.bool_())], ["ids", "round_trip"])
 
     # Not deterministic to the planner, so that no text is encoded again for each use of its ids.
-    return encode.asNondeterministic(), decode.asNondeterministic()
+    return encode.asNondeterministic(), decode.asNondeterministic(), encode_checked.asNondeterministic()
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of all documents, and whether decoding them gives the text back."""
-    encode, decode = piece_functions(spark, tokenizer_file("piece_bpe_32k.model"))
-    encoded = table(spark, folder, "documents").select("doc_id", "text", encode("text").alias("ids"))
-    return encoded.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"), "ids", decode("ids").eqNullSafe(F.col("text")).alias("round_trip"))
+    _, _, encode_checked = piece_functions(spark, tokenizer_file("piece_bpe_32k.model"))
+    encoded = table(spark, folder, "documents").select("doc_id", encode_checked("text").alias("encoded"))
+    n_pieces = F.when(F.col("encoded.ids").isNull(), 0).otherwise(F.size("encoded.ids"))
+    return encoded.select("doc_id", n_pieces.alias("n_pieces"), "encoded.ids", "encoded.round_trip")

@@ -34,13 +34,14 @@ def test_counts_of_an_empty_table(spark):
 
 
 def test_pieces_equal_the_library(spark, texts):
-    encode, decode = piece_functions(spark, tokenizer_file("piece_bpe_32k.model"))
+    encode, decode, encode_checked = piece_functions(spark, tokenizer_file("piece_bpe_32k.model"))
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
-    rows = documents(spark, texts).select("doc_id", encode("text").alias("ids")).select("*", decode("ids").alias("back")).collect()
+    rows = documents(spark, texts).select("doc_id", encode("text").alias("ids"), encode_checked("text").alias("checked")).select("*", decode("ids").alias("back")).collect()
     for r in rows:
         text = texts[r.doc_id]
         assert r.ids == (None if text is None else library.encode(text)), text
         assert r.back == (None if text is None else library.decode(r.ids)), text
+        assert r.checked.ids == r.ids and r.checked.round_trip == (r.back == text), text
 
 
 def test_search_gives_out_pieces_before_a_long_word_ends():
