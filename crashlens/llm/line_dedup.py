@@ -37,12 +37,12 @@ def _half_keys() -> list[Column]:
     return keys
 
 
-def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """One row per line of at least ``min_chars`` characters: its digest, place, length and half keys."""
+def _lines(documents: DataFrame) -> DataFrame:
+    """One row per line that is not blank: its digest, place, length and half keys."""
     line = documents.select("id", "text_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    long_enough = line.withColumn("n", F.char_length("line")).where((F.col("n") >= min_chars) & F.col("line").rlike(r"\S"))
+    written = line.where(F.col("line").rlike(r"\S")).withColumn("n", F.char_length("line"))
     h1, h2 = digest_pair(F.col("line"))
-    return long_enough.select(h1.alias("h1"), h2.alias("h2"), *PLACE, "n", *_half_keys())
+    return written.select(h1.alias("h1"), h2.alias("h2"), *PLACE, "n", *_half_keys())
 
 
 def _with_possible_partner(distinct: DataFrame) -> DataFrame:
@@ -99,36 +99,57 @@ def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     return later.join(keepers, "keeper").where(F.levenshtein("line", "kept_line", 1) >= 0).select("first")
 
 
+def _without_cuts(min_chars: int) -> Column:
+    """(text, dropped) of a row with ``text``, ``cut`` (places of longer repeated lines) and ``short`` (of shorter ones)."""
+
+    def split(d: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(d["lines"]) - 1), d["cut"])
+        return F.struct(d["lines"].alias("lines"), left.alias("left"), F.array_except(left, d["short"]).alias("new"))
+
+    def judge(d: Column) -> Column:
+        written = F.exists(d["new"], lambda i: d["lines"][i].rlike(r"\S"))
+        longer = F.exists(d["left"], lambda i: (F.char_length(d["lines"][i]) >= min_chars) & d["lines"][i].rlike(r"\S"))
+        only_scraps = (F.size("cut") > 0) & ~longer
+        stays = F.when(~written, F.array().cast("array<int>")).when(only_scraps, d["new"]).otherwise(d["left"])
+        dropped = F.size("cut") + F.when(~written | only_scraps, F.size("short")).otherwise(0)
+        return F.struct(F.array_join(F.transform(stays, lambda i: d["lines"][i]), "\n").alias("text"), dropped.alias("dropped"))
+
+    # Arrays of one struct make Spark work out each part once, not once per line.
+    return F.transform(F.transform(F.array(F.struct(F.split("text", "\n").alias("lines"), "cut", "short")), split), judge)[0]
+
+
 def drop_repeated_lines(documents: DataFrame, min_chars: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` with repeated lines taken out of their texts, and ``dropped_lines`` added.
 
     A line goes when the same line, or one a single character edit away,
     stands earlier: in a row with a smaller id (NULL first), or higher up in
-    the same text. Lines under ``min_chars`` characters and blank lines stay.
+    the same text. Lines under ``min_chars`` characters are common in new texts
+    too. They go only when the very same line stands earlier, and only from a
+    text that lost all its longer lines or has no new line at all. So a copy
+    goes whole: its text is then empty. Blank lines stay in all other texts and
+    are not counted.
     All rows and columns are kept; a column already named ``dropped_lines`` is
     replaced. NULL and empty texts stay as they are, rows equal in id and text
     come out alike, and an empty table gives no rows.
     """
     wrapped = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "dropped_lines")).alias("row"))
     keyed = wrapped.select("row", F.col(f"row.`{id_column}`").alias("id"), F.col(f"row.`{text_column}`").alias("text")).withColumn("text_key", F.xxhash64("text"))
-    lines = _lines(keyed, min_chars)
+    lines = _lines(keyed)
     # Fields after the place are the same for all copies of a line and ride along in its minimum.
     first = lines.groupBy(*LINE).agg(F.min(F.struct(*PLACE, "n", *HALVES)).alias("first"))
     distinct = saved(first.select(*LINE, "first.*"))
     place = F.struct(*PLACE)
-    exact = lines.select(*LINE, place.alias("first")).join(distinct.select(*LINE, place.alias("kept")), LINE).where("first <> kept").select("first")
-    near = _near_repeats(keyed.select("id", "text_key", "text"), distinct)
-    cuts = exact.unionByName(near).groupBy(F.col("first.id").alias("cut_id"), F.col("first.text_key").alias("cut_key")).agg(F.collect_set("first.pos").alias("cut"))
-    dropped = small_or_shuffled(saved(cuts), "size(cut)", 2_000_000)
+    long_enough = F.col("n") >= min_chars
+    exact = lines.select(*LINE, place.alias("first"), long_enough.alias("long")).join(distinct.select(*LINE, place.alias("kept")), LINE).where("first <> kept").select("first", "long")
+    near = _near_repeats(keyed.select("id", "text_key", "text"), distinct.where(long_enough)).withColumn("long", F.lit(True))
+    places = [F.collect_set(F.when(F.col("long") == long, F.col("first.pos"))).alias(name) for name, long in (("cut", True), ("short", False))]
+    cuts = exact.unionByName(near).groupBy(F.col("first.id").alias("cut_id"), F.col("first.text_key").alias("cut_key")).agg(*places)
+    dropped = small_or_shuffled(saved(cuts), "size(cut) + size(short)", 2_000_000)
     joined = keyed.join(dropped, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("text_key") == F.col("cut_key")), "left")
-
-    def rest(d: Column) -> Column:
-        return F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(d["lines"]) - 1), d["cut"]), lambda i: d["lines"][i]), "\n")
-
-    kept = F.transform(F.array(F.struct(F.split("text", "\n").alias("lines"), "cut")), rest)[0]
-    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(kept)
-    columns = [text.alias(c) if c == text_column else F.col(f"row.`{c}`") for c in documents.columns if c != "dropped_lines"]
-    return joined.select(*columns, F.coalesce(F.size("cut"), F.lit(0)).alias("dropped_lines"))
+    same = F.struct("text", F.lit(0).alias("dropped"))
+    done = joined.select("row", F.when(F.col("cut").isNull(), same).otherwise(_without_cuts(min_chars)).alias("rest"))
+    columns = [F.col("rest.text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in documents.columns if c != "dropped_lines"]
+    return done.select(*columns, F.col("rest.dropped").alias("dropped_lines"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

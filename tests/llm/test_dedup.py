@@ -77,13 +77,23 @@ def without_repeats(texts, min_chars):
     """Line removal by comparing every line with all earlier ones."""
     seen, out = [], []
     for text in texts:
-        kept = []
-        for line in (text or "").split("\n"):
-            if len(line) < min_chars or not line.strip() or not any(one_edit(line, s) for s in seen):
-                kept.append(line)
-            if len(line) >= min_chars and line.strip():
-                seen.append(line)
-        out.append(None if text is None else "\n".join(kept))
+        lines, longer, shorter = (text or "").split("\n"), set(), set()
+        for i, line in enumerate(lines):
+            if not line.strip():
+                continue
+            if len(line) < min_chars:
+                shorter |= {i} if line in seen else set()
+            elif any(one_edit(line, s) for s in seen if len(s) >= min_chars):
+                longer.add(i)
+            seen.append(line)
+        written = {i for i, line in enumerate(lines) if line.strip()}
+        if written and written == longer | shorter:
+            cut = set(range(len(lines)))
+        elif longer and not any(len(lines[i]) >= min_chars for i in written - longer):
+            cut = longer | shorter
+        else:
+            cut = longer
+        out.append(None if text is None else "\n".join(line for i, line in enumerate(lines) if i not in cut))
     return out
 
 
@@ -107,6 +117,14 @@ def test_repeated_lines_equal_all_pairs(spark, seed):
     assert [rows[i].text for i in range(len(texts))] == without_repeats(texts, 6)
 
 
+def test_copies_go_whole_and_new_texts_keep_short_lines(spark):
+    first = "Contents\n\nA line that is long enough to count.\nThe end."
+    texts = [first, first, "Contents\nAnother line, and one that is new here.\nThe end.", "The end.\nA line that is long enough to count.\nMore.", "Contents", "Contents\nNew."]
+    rows = sorted(drop_repeated_lines(documents(spark, texts)).collect())
+    assert [r.text for r in rows] == [first, "", texts[2], "More.", "", texts[5]]
+    assert [r.dropped_lines for r in rows] == [0, 3, 0, 2, 1, 0]
+
+
 def test_many_variants_of_one_line(spark):
     texts = [f"All rights reserved, page {i} of the printed edition" for i in range(300)]
     rows = drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
