@@ -4,18 +4,20 @@ Every document must pass fixed base rules. Beyond those, learned rules reject
 texts in which a measure, such as the share of symbols, is too high. Labelled
 documents set the cutoffs, one for each rule and stratum (here: language).
 
-The labelled documents fall into two halves by a hash of their ids. On the
-holdout half an exact binomial bound decides which cutoffs are safe: with the
-stated confidence, over all rules and strata together, they reject at most the
-stated share of a stratum's good documents. On the other half the safe cutoff
-is chosen that rejects most bad documents for the good ones it costs. Where
-too few labels exist to prove anything, the rule is not applied.
+The labelled documents fall into two halves by a hash of their ids. One half
+proposes cutoffs for all rules of a stratum together, from mild to strict, each
+worth the good documents it costs. The holdout half tests them in that order by
+an exact binomial bound, and the last one that passes before any fails is used:
+with the stated confidence, over all strata together, the rules reject at most
+the stated share of a stratum's good documents. As the tests stop at the first
+failure, their number costs no confidence, and all rules share one allowance.
+Where too few labels exist to prove anything, the rules are not applied.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -114,48 +116,61 @@ def binomial_cdf(k: int, n: int, p: float) -> float:
     return min(1.0, max(0.0, 1 - tail if upper else tail))
 
 
-def safe_cutoff(holdout: dict[int, int], chosen_on: dict[tuple[int, int], int], most_rejected: float, error: float) -> int | None:
-    """The best proven cutoff of one rule in one stratum; documents above it are rejected.
+def proposed_cutoffs(chosen_on: dict[tuple[int, int], int]) -> list[tuple[int, int]]:
+    """(good documents lost, cutoff) for one rule, from mild to strict; documents above a cutoff are rejected.
 
-    ``holdout`` counts good documents by step, ``chosen_on`` documents of the other half by
-    (quality, step). Cutoffs are tried from the mildest on, until one can't be proven. Of a range
-    that does equally well, the middle leaves most room to documents on either side.
+    ``chosen_on`` counts documents by (quality, step). Each cutoff gains more than all milder ones. Of a
+    range that does equally well, the middle leaves most room to documents on either side.
     """
-    good, rejected, value, gain = sum(holdout.values()), 0, 0, 0
-    mildest = strictest = None
-    for cutoff in range(max([0, *holdout, *(s for _, s in chosen_on)]) - 1, -1, -1):
-        rejected += holdout.get(cutoff + 1, 0)
-        if not good or binomial_cdf(rejected, good, most_rejected) > error:
-            break
-        value += chosen_on.get((0, cutoff + 1), 0) - BAD_PER_GOOD * chosen_on.get((1, cutoff + 1), 0)
+    found, value, gain, lost = [], 0, 0, 0
+    steps = sorted({0, *(s for _, s in chosen_on)}, reverse=True)
+    for step, below in zip(steps, steps[1:]):
+        good = chosen_on.get((1, step), 0)
+        lost += good
+        value += chosen_on.get((0, step), 0) - BAD_PER_GOOD * good
         if value > gain:
-            mildest = strictest = cutoff
             gain = value
-        elif value == gain and strictest == cutoff + 1:
-            strictest = cutoff
-    return None if mildest is None else (mildest + strictest) // 2
+            found.append((lost, (below + step - 1) // 2))
+    return found
+
+
+def safe_cutoffs(holdout: dict[tuple[int, ...], int], chosen_on: list[dict[tuple[int, int], int]], most_rejected: float, error: float) -> list[int | None]:
+    """The strictest proven cutoffs of one stratum, one for each rule; None where a rule is not applied.
+
+    ``holdout`` counts good documents by their steps in all rules, ``chosen_on`` has the other half's
+    counts for each rule. Cutoffs that cost fewest good documents there are tried first, then high ones.
+    """
+    good = sum(holdout.values())
+    cutoffs: list[int | None] = [None] * len(chosen_on)
+    passed, rejected = dict(holdout), 0
+    for _, minus, rule in sorted((lost, -cutoff, rule) for rule, counts in enumerate(chosen_on) for lost, cutoff in proposed_cutoffs(counts)):
+        over = [steps for steps in passed if steps[rule] > -minus]
+        rejected += sum(passed.pop(steps) for steps in over)
+        if not good or binomial_cdf(rejected, good, most_rejected) > error:
+            break
+        cutoffs[rule] = -minus
+    return cutoffs
 
 
 def learned_cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: float = 0.05, error: float = 0.05) -> list[tuple]:
     """(stratum, cutoff per rule) from labelled documents.
 
     ``measured`` has id, stratum and m (the measures); ``labels`` id and quality. All labelled documents
-    are counted by Spark; the driver gets a histogram of at most ``STEPS`` + 1 steps for each stratum and rule.
+    are counted by Spark; the driver gets one count for each combination of steps that occurs in a stratum.
     """
     labelled = measured.where(~base_failed(F.col("m"))).join(labels.where("quality in (0, 1)"), "id")
-    steps = F.array(*(F.struct(F.lit(r).alias("rule"), F.least(_step(F.col("m"), r), F.lit(STEPS)).alias("step")) for r in RULES))
+    steps = F.array(*(F.least(_step(F.col("m"), r), F.lit(STEPS)) for r in RULES)).alias("steps")
     half = (F.pmod(F.xxhash64("id"), F.lit(2)) == 0).alias("holdout")
-    counted = labelled.select("stratum", "quality", half, F.explode(steps).alias("s")).groupBy("stratum", "quality", "holdout", "s").agg(F.count(F.lit(1)).alias("n"))
-    holdout, other = defaultdict(dict), defaultdict(dict)
+    counted = labelled.select("stratum", "quality", half, steps).groupBy("stratum", "quality", "holdout", "steps").agg(F.count(F.lit(1)).alias("n"))
+    holdout, other = defaultdict(dict), defaultdict(lambda: [Counter() for _ in RULES])
     for row in counted.collect():
-        key = (row["stratum"], row["s"]["rule"])
         if not row["holdout"]:
-            other[key][row["quality"], row["s"]["step"]] = row["n"]
+            for counts, step in zip(other[row["stratum"]], row["steps"]):
+                counts[row["quality"], step] += row["n"]
         elif row["quality"] == 1:
-            holdout[key][row["s"]["step"]] = row["n"]
-    strata = sorted({s for s, _ in [*holdout, *other]}, key=str)
-    tests = max(1, len(strata) * len(RULES))
-    return [(s, *(safe_cutoff(holdout[s, r], other[s, r], most_rejected / len(RULES), error / tests) for r in RULES)) for s in strata]
+            holdout[row["stratum"]][tuple(row["steps"])] = row["n"]
+    strata = sorted({*holdout, *other}, key=str)
+    return [(s, *safe_cutoffs(holdout[s], other[s], most_rejected, error / len(strata))) for s in strata]
 
 
 def judged(measured: DataFrame, cutoffs: list[tuple]) -> DataFrame:

@@ -12,7 +12,7 @@ from crashlens.llm import warc
 from crashlens.llm.chat import conversation_digests, format_conversations, formatted_text
 from crashlens.llm.code_search import nearest_codes
 from crashlens.llm.common import saved
-from crashlens.llm.quality import binomial_cdf, judge_quality, keep_good_documents, measures, safe_cutoff
+from crashlens.llm.quality import binomial_cdf, judge_quality, keep_good_documents, measures, safe_cutoffs
 from crashlens.llm.sharding import assign_shards, document_shards
 
 
@@ -70,10 +70,19 @@ def test_measures_equal_their_definitions(spark, sf0001):
 def test_binomial_and_cutoffs():
     assert binomial_cdf(5, 200, 0.025) == pytest.approx(0.61597002770, abs=1e-9)
     assert binomial_cdf(0, 10, 0.1) == pytest.approx(0.9**10)
-    good, bad = {0: 900, 40: 3}, {(1, 0): 900, (1, 40): 2, (0, 300): 100}
-    assert 40 <= safe_cutoff(good, bad, 0.025, 0.01) < 300
-    assert safe_cutoff({0: 20}, bad, 0.025, 0.01) is None
-    assert safe_cutoff({300: 900}, bad, 0.025, 0.01) is None
+    good, bad = {(0,): 900, (40,): 3}, [{(1, 0): 900, (1, 40): 2, (0, 300): 100}]
+    assert 40 <= safe_cutoffs(good, bad, 0.025, 0.01)[0] < 300
+    assert safe_cutoffs({(0,): 20}, bad, 0.025, 0.01) == [None]
+    assert safe_cutoffs({(300,): 900}, bad, 0.025, 0.01) == [None]
+
+
+def test_rules_share_one_allowance():
+    junk = [{(1, 0): 90, (0, 300): 9}, {(1, 0): 90, (0, 200): 9}]
+    assert safe_cutoffs({(0, 0): 86}, junk, 0.05, 0.0125) == [149, 99]
+    assert safe_cutoffs({(0, 0): 85}, junk, 0.05, 0.0125) == [None, None]
+    # Each rule alone would reject few enough of these good documents, but not both together.
+    assert safe_cutoffs({(0, 0): 480, (400, 0): 10, (0, 400): 10}, junk, 0.05, 0.0125) == [149, None]
+    assert safe_cutoffs({(0, 0): 490, (400, 400): 10}, junk, 0.05, 0.0125) == [149, 99]
 
 
 def test_quality_rejects_junk_and_keeps_clean_documents(spark):
