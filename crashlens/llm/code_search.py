@@ -22,9 +22,23 @@ from crashlens.llm.common import saved, table
 BITS = 64
 
 
+def _projections(vector: Column) -> Column:
+    """``BITS`` sums of all values of a vector, each with its own fixed pattern of random signs."""
+
+    def total(bit: Column) -> Column:
+        signed = F.transform(vector, lambda x, i: F.when(F.xxhash64(bit, i) % 2 == 0, x).otherwise(-x).cast("double"))
+        return F.aggregate(signed, F.lit(0.0), lambda a, b: a + F.coalesce(b, F.lit(0.0)))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), total)
+
+
 def sign_code(vector: Column) -> Column:
-    """The signs of a vector's first 64 values as a code: bit i is set if value i is positive."""
-    bits = F.transform(F.slice(vector, 1, BITS), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
+    """The signs of a vector's values as a code: bit i is set if value i is positive.
+
+    Vectors of more than 64 values are first projected to 64, so that every value counts.
+    """
+    values = F.when(F.size(vector) > BITS, _projections(vector)).otherwise(vector)
+    bits = F.transform(values, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
     return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm import warc
 from crashlens.llm.chat import conversation_digests, format_conversations, formatted_text
-from crashlens.llm.code_search import nearest_codes
+from crashlens.llm.code_search import nearest_codes, sign_code
 from crashlens.llm.common import saved
 from crashlens.llm.quality import binomial_cdf, judge_quality, keep_good_documents, measures, safe_cutoffs
 from crashlens.llm.sharding import assign_shards, document_shards
@@ -31,6 +31,17 @@ def test_nearest_codes_equal_all_pairs(spark):
     assert nearest_codes(table.where("id = 0"), table.where("id < 3"), k=7).count() == 3
 
 
+def test_codes_use_all_values_of_long_vectors(spark):
+    r = random.Random(3)
+    start, end = ([r.gauss(0, 1) for _ in range(64)] for _ in range(2))
+    vectors = [start, start + end, [2 * x for x in start + end], start + [-x for x in end], [-x for x in start + end]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "id long, v array<float>").select("id", sign_code(F.col("v")).alias("code")).orderBy("id").collect()
+    short, whole, double, half, opposite = (row.code % 2**64 for row in rows)
+    assert short == sum(1 << i for i, x in enumerate(start) if x > 0)
+    assert whole == double and (whole ^ opposite).bit_count() == 64
+    assert 16 <= (whole ^ half).bit_count() <= 48
+
+
 def test_shards_balance_and_keep_groups(spark, sf001):
     rows = document_shards(spark, sf001).collect()
     sizes, slots, shards_of = Counter(), defaultdict(list), defaultdict(set)
