@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import saved, small_or_shuffled
+from crashlens.llm.common import saved, shuffle_partitions, small_or_shuffled
 
 WIDTH = 8
 FOREST = -1  # the tree over the groups' last nodes
@@ -107,7 +107,8 @@ def build_manifest(rows: DataFrame, columns: list[str], id_column: str, group_co
     below = _linked(trees.where("peers > 1"), tree, level, pos, peers, width)
     joints = _linked(tops.join(ranked.select("tree", "place"), "tree"), F.lit(FOREST).cast("long"), F.lit(0), F.col("place"), F.lit(n_groups), width).drop("place")
     above = _linked(forest.where("level > 0"), tree, level, pos, peers, width)
-    return saved(below.unionByName(joints).unionByName(above, allowMissingColumns=True))
+    # A union keeps the partitions of all its parts; every step of a climb would read each of them.
+    return saved(below.unionByName(joints).unionByName(above, allowMissingColumns=True).coalesce(shuffle_partitions(rows.sparkSession)))
 
 
 def verify_rows(manifest: DataFrame, received: DataFrame, columns: list[str], id_column: str) -> DataFrame:
@@ -143,7 +144,7 @@ def verify_rows(manifest: DataFrame, received: DataFrame, columns: list[str], id
             F.array().cast("array<binary>").alias("above"), "next.*",
         )
     )
-    climbed = saved(spark.sql(CLIMB_SQL, starts=starts, nodes=nodes))
+    climbed = saved(spark.sql(CLIMB_SQL, starts=starts, nodes=small_or_shuffled(nodes, "size(children)")).coalesce(shuffle_partitions(spark)))
     root = manifest.where("up_tree IS NULL").select("digest").first()
     subroots = manifest.where(f"tree <> {FOREST} AND (up_tree IS NULL OR up_tree = {FOREST})").select(F.col("tree").alias("first_tree"), F.col("digest").alias("subroot"))
     each = climbed.join(small_or_shuffled(saved(subroots)), "first_tree", "left").select("first_run", "above", "subroot", F.explode("members").alias("m"))
