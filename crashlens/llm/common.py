@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import os
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +63,22 @@ def number_within(df: DataFrame, group: str, order: list[str], out: str) -> Data
     )
 
 
+class WordCache(dict):
+    """Results of ``compute`` by word, in bounded memory: long words are computed again, and a full cache starts afresh."""
+
+    def __init__(self, compute: Callable, words: int = 1 << 18, longest: int = 64):
+        super().__init__()
+        self.compute, self.words, self.longest = compute, words, longest
+
+    def __missing__(self, word: str):
+        found = self.compute(word)
+        if len(word) <= self.longest:
+            if len(self) >= self.words:
+                self.clear()
+            self[word] = found
+        return found
+
+
 @functools.lru_cache(maxsize=4)
 def hugging_face_tokenizer(definition: str):
     """The ``tokenizers`` object for a tokenizer's JSON text, built once per worker."""

@@ -74,7 +74,13 @@ def _variant_keys(lines: DataFrame) -> DataFrame:
     half = F.floor(length / 2)
     fits = F.exists("near", lambda m: (m["length"] == length) & F.when(m["side"] == 0, i >= half).otherwise(i <= half))
     v1, v2 = digest_pair(length, i, F.col("v.rest"))
-    return variants.where((i < length) & fits).select("first", v1.alias("v1"), v2.alias("v2"))
+    return variants.where((i < length) & fits).select("first", v1.alias("v1"), v2.alias("v2"), F.struct(length.alias("length"), i.alias("i")).alias("edit"))
+
+
+def _around(line: str, edit: str) -> Column:
+    """The parts of ``line`` before and after the place of ``edit``, where a line as long as the edit's length loses one character."""
+    i, own = F.col(edit)["i"], (F.char_length(line) == F.col(edit)["length"]).cast("int")
+    return F.struct(F.left(line, i), F.substring(line, i + own + 1, F.char_length(line)))
 
 
 def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -93,10 +99,11 @@ def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     lines = saved(opened.dropDuplicates(["first"]))
     variants = _variant_keys(lines.repartition(shuffle_partitions(documents.sparkSession), "first"))
     earliest = variants.groupBy("v1", "v2").agg(F.min("first").alias("keeper"), F.max("first").alias("last")).where("keeper < last").drop("last")
-    links = variants.join(earliest, ["v1", "v2"]).where("keeper < first").groupBy("first").agg(F.min("keeper").alias("keeper"))
+    links = variants.join(earliest, ["v1", "v2"]).where("keeper < first").groupBy("first", "keeper").agg(F.min("edit").alias("edit"))
     later = links.join(lines.select("first", "line"), "first")
     keepers = lines.select(F.col("first").alias("keeper"), F.col("line").alias("kept_line"))
-    return later.join(keepers, "keeper").where(F.levenshtein("line", "kept_line", 1) >= 0).select("first")
+    # Keys are hashes, so the lines themselves are compared around the edit.
+    return later.join(keepers, "keeper").where(_around("line", "edit") == _around("kept_line", "edit")).select("first").distinct()
 
 
 def _without_cuts(min_chars: int) -> Column:

@@ -26,13 +26,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import hugging_face_tokenizer, number_within, saved, table, tokenizer_file
+from crashlens.llm.common import WordCache, hugging_face_tokenizer, number_within, saved, table, tokenizer_file
 
 #: Length classes of the linear program; lengths are rounded up to capacity / CLASSES.
 CLASSES = 256
 #: The linear program stops when its packing is proven to be this close to the best.
 GAP = 5e-4
-CACHED_WORDS = 1 << 18
 #: Blanks that the tokenizer may join with a neighbouring blank.
 BLANK_RUN = regex.compile(r" (?:\s|\Z)")
 WORD_START = regex.compile(r" (?=\S)")
@@ -200,8 +199,8 @@ class ByteIds:
         ranks = {bytes(map(byte_of.__getitem__, piece)): i for piece, i in spec["model"]["vocab"].items() if piece not in self.specials}
         pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
         self.encoding = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        self.first = functools.lru_cache(CACHED_WORDS // 8)(self._word)
-        self.word = functools.lru_cache(CACHED_WORDS)(lambda word: self._word(" " + word))
+        self.first = WordCache(self._word, 1 << 15)
+        self.words = WordCache(lambda word: self._word(" " + word))
 
     def _word(self, word: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
@@ -211,7 +210,7 @@ class ByteIds:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         # A blank before anything but a blank always starts a new pre-token.
         first, *words = WORD_START.split(text) if BLANK_RUN.search(text) else text.split(" ")
-        return self.first(first) + b"".join(map(self.word, words))
+        return self.first[first] + b"".join(map(self.words.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=2)

@@ -24,12 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import table, tokenizer_file
+from crashlens.llm.common import WordCache, table, tokenizer_file
 
 BLANK = "▁"
 WORD_START = re.compile(rf"(?<=[^{BLANK}])(?={BLANK})")
 NEVER = float("-inf")
-CACHED_WORDS = 1 << 18
 CACHED_PAIRS = 1 << 17
 
 
@@ -60,8 +59,10 @@ class PieceVocabulary:
         self.edges = functools.lru_cache(CACHED_PAIRS)(self._edges)
         self.adjacent = functools.lru_cache(CACHED_PAIRS)(self._adjacent)
         self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        self.part = functools.lru_cache(CACHED_PAIRS)(self._part)
-        self.word = functools.lru_cache(CACHED_WORDS)(self._word)
+        self.part = WordCache(self._part, CACHED_PAIRS)
+        self.feed_alone = not any("\n" in pair for pair in self.joined)
+        self.words = WordCache(lambda word: self._word(BLANK + word))
+        self.bare = WordCache(self._word, CACHED_PAIRS)
 
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
         """First and last symbols that ``piece`` has while its characters merge, each with the score of the merge that ends it.
@@ -161,14 +162,18 @@ class PieceVocabulary:
         return [found] if found is not None else [i for piece in self.search(part) for i in self._piece_ids(piece)]
 
     def _word(self, word: str) -> bytes:
-        """32-bit ids of a blank and ``word``, searched in parts: all paths meet between two characters that no piece joins."""
-        word = BLANK + word
+        """32-bit ids of ``word``, searched in parts: all paths meet between two characters that no piece joins."""
+        if self.feed_alone and "\n" in word:
+            # Words joined by a line feed seldom come again, but each of them does.
+            first, *others = word.split("\n")
+            feed = array("i", self.part["\n"]).tobytes()
+            return feed.join([self.words[first[1:]] if first[:1] == BLANK else self.bare[first], *map(self.bare.__getitem__, others)])
         ids, start, joined = [], 0, self.joined
         for i in range(1, len(word)):
             if word[i - 1 : i + 1] not in joined:
-                ids += self.part(word[start:i])
+                ids += self.part[word[start:i]]
                 start = i
-        return array("i", ids + self.part(word[start:])).tobytes()
+        return array("i", ids + self.part[word[start:]] if word else ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the whole text, with the model's leading blank."""
@@ -176,7 +181,7 @@ class PieceVocabulary:
             return np.empty(0, np.int32)
         marked = BLANK + text.replace(" ", BLANK)
         words = [w[1:] for w in WORD_START.split(marked)] if BLANK + BLANK in marked else marked[1:].split(BLANK)
-        return np.frombuffer(b"".join(map(self.word, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids; bytes that are not UTF-8 become replacement characters."""

@@ -200,7 +200,8 @@ def judge_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     """
     measured = saved(_measured(documents, id_column, text_column, stratum_column))
     cutoffs = learned_cutoffs(measured, labels.select(F.col(id_column).alias("id"), "quality"))
-    return judged(measured, cutoffs).select(F.col("id").alias(id_column), "m.*", "base_failed", "kept")
+    first, last = ([f"m.{c}" for c in measured.schema["m"].dataType.names if (c == "n_echo_words") == more] for more in (False, True))
+    return judged(measured, cutoffs).select(F.col("id").alias(id_column), *first, "base_failed", "kept", *last)
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang") -> DataFrame:

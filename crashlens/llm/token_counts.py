@@ -10,7 +10,6 @@ ever shuffled; only each task's short list of frequent ones is.
 
 from __future__ import annotations
 
-import functools
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -20,13 +19,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import hugging_face_tokenizer, table, tokenizer_file
+from crashlens.llm.common import WordCache, hugging_face_tokenizer, table, tokenizer_file
 
 #: The pre-token pattern that word-end BPE vocabularies of this kind declare.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Scripts in which the pattern's classes are the same in every Unicode version.
 PLAIN_SCRIPT = regex.compile(r"[\x20-\x7e\xa1-ɏ]*")
-CACHED_WORDS = 1 << 18
 TASK_WORDS = 1 << 17
 TASK_FREQUENT = 4096
 
@@ -76,21 +74,22 @@ def counter(definition: str, frequent: dict[str, int]) -> Callable[[str], int]:
     def encoded(text: str) -> int:
         return len(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    rare = functools.lru_cache(CACHED_WORDS)(encoded)
+    rare = WordCache(encoded)
 
     def look_up(token: str) -> int:
-        return frequent.get(token) or rare(token)
+        return frequent.get(token) or rare[token]
 
-    @functools.lru_cache(CACHED_WORDS)
     def word_tokens(word: str) -> int:
         tokens = pre_tokens(word)
         return encoded(word) if tokens is None else sum(map(look_up, tokens))
 
+    words = WordCache(word_tokens)
+
     def count(text: str) -> int:
         # Strings of special tokens may span words, so such texts go to the tokenizer whole.
         if any(s in text for s in specials):
             return encoded(text)
-        return sum(map(word_tokens, words_of(text)))
+        return sum(map(words.__getitem__, words_of(text)))
 
     return count
 

@@ -1,11 +1,13 @@
 import random
 import re
+import time
 
 import pytest
 import xxhash
 from helpers_llm import ODD_TEXTS, documents
 from pyspark.sql import functions as F
 
+from crashlens.llm import line_dedup
 from crashlens.llm.line_dedup import drop_repeated_lines
 from crashlens.llm.simhash import drop_near_copies, fingerprint_links, simhash_groups
 
@@ -137,3 +139,23 @@ def test_line_dedup_of_repeated_rows_and_an_empty_table(spark):
     nameless = twice.withColumn("doc_id", F.lit(None).cast("long"))
     assert drop_repeated_lines(nameless).first().dropped_lines == 0
     assert drop_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_very_long_lines_one_character_apart(spark):
+    line = "".join(random.Random(3).choices("abcdefgh ", k=2_000_000))
+    texts = [line, line[:700_000] + "X" + line[700_000:]]
+    start = time.monotonic()
+    rows = drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [line, ""]
+    assert time.monotonic() - start < 60
+
+
+def test_everything_shuffled_gives_the_same(spark, monkeypatch):
+    texts = [f"All rights reserved, page {i // 3} of the printed edition\nshort\n{i}" for i in range(60)] + ODD_TEXTS
+    monkeypatch.setattr(line_dedup, "small_or_shuffled", lambda df, *_: df)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [r.text for r in rows] == without_repeats(texts, 20)

@@ -148,3 +148,8 @@ def test_archives_read_back(spark, scratch, range_bytes):
         assert rows[i].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert rows[i].payload == (data if first == i else None)
     assert warc.read_archives(warc.write_archives(pages.limit(0), f"{scratch}/archives/none")).count() == 0
+
+
+def test_quality_columns_stand_in_order(spark):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert judge_quality(documents(spark, ["a"]), labels).columns == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_echo_words"]

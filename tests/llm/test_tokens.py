@@ -1,4 +1,5 @@
-import os
+import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -8,10 +9,10 @@ from helpers_llm import ODD_TEXTS, documents
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crashlens.llm.common import tokenizer_file
-from crashlens.llm.packing import pack_documents, packing_patterns
+from crashlens.llm.common import WordCache, tokenizer_file
+from crashlens.llm.packing import ByteIds, pack_documents, packing_patterns
 from crashlens.llm.pieces import PieceVocabulary, piece_functions
-from crashlens.llm.token_counts import count_tokens
+from crashlens.llm.token_counts import count_tokens, counter
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,41 @@ def test_patterns_meet_the_demand_exactly(count):
     assert packed == demand
     if count == 5000:
         assert sum(t for _, t in patterns) <= 1.02 * sum(k * v for k, v in demand.items()) / 256
+
+
+def test_caches_stay_small_with_long_unbroken_lines():
+    r = random.Random(1)
+    lines = ["".join(r.choices("的一是不了人我在有他这为之大来以个中上们", k=2000)) for _ in range(3000)]
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        pieces = PieceVocabulary(f.read())
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        byte_level = ByteIds(f.read())
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        count = counter(f.read(), {})
+    tracemalloc.start()
+    try:
+        for encode in (byte_level.encode, count):
+            before = tracemalloc.get_traced_memory()[0]
+            for line in lines:
+                encode(line)
+            assert tracemalloc.get_traced_memory()[0] - before < 50_000_000
+        before = tracemalloc.get_traced_memory()[0]
+        for line in lines[:200]:
+            pieces.encode(line)
+        assert tracemalloc.get_traced_memory()[0] - before < 50_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_word_cache_forgets_but_never_errs():
+    asked = []
+    cache = WordCache(lambda w: asked.append(w) or len(w), words=2, longest=3)
+    assert [cache[w] for w in ("a", "bb", "a", "long word", "long word", "ccc", "a")] == [1, 2, 1, 9, 9, 3, 1]
+    assert asked == ["a", "bb", "long word", "long word", "ccc", "a"]
+
+
+def test_pieces_of_an_empty_table_and_clashing_columns(spark):
+    encode, decode, _ = piece_functions(spark, tokenizer_file("piece_bpe_32k.model"))
+    assert documents(spark, []).select(decode(encode("text"))).count() == 0
+    table = documents(spark, ["a b", None]).withColumn("ids", F.lit("clash"))
+    assert [r.back for r in table.withColumn("back", decode(encode("text"))).orderBy("doc_id").collect()] == ["a b", None]
