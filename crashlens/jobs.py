@@ -22,6 +22,7 @@ from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import report_job
 from crashlens.plans import reports as R
+from crashlens.plans import statistics as SX
 from crashlens.plans import streets as ST
 from crashlens.session import job_folder
 from crashlens.sources import sinks
@@ -435,3 +436,20 @@ def unit_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     x = _x(spark, folder)
     facts, _ = FT.write_unit_facts(x.units, x.persons, x.reports, job_folder(spark, "unit_fact_table", folder))
     return spark.read.parquet(facts)
+
+
+def street_expected_severe_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.street_expected_severe_crashes(_x(spark, folder).reports)
+
+
+def similar_street_names(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.similar_street_names(_x(spark, folder).reports)
+
+
+def county_crash_surges(spark: SparkSession, folder: str) -> DataFrame:
+    return SX.county_crash_surges(_x(spark, folder).reports)
+
+
+def public_person_release(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return SX.public_person_release(x.persons, x.reports)

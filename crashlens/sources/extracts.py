@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens import schema as S
-from crashlens.sources.sinks import CSV_READ_OPTIONS
+from crashlens.sources.sinks import csv_read_options
 
 
 class MissingColumnsError(ValueError):
@@ -96,7 +96,7 @@ def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     for one quote. Declared numeric columns are cast afterwards, so a junk
     counter becomes NULL rather than turning the column into text.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**csv_read_options(spark, path)).option("inferSchema", "false").csv(path)
     return conform(raw, S.SCHEMAS[name], name)
 
 

@@ -14,6 +14,7 @@ partition.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FORMATS = ("csv", "json", "parquet", "orc")
@@ -40,11 +41,21 @@ CSV_READ_OPTIONS = {
     **_CSV_COMMON,
     "nullValue": _READ_NULL_MARKER,
     "emptyValue": "",
-    "multiLine": "true",
     "mode": "FAILFAST",
 }
 
 
+def csv_read_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Options to read the CSV files at ``path``, by many tasks per file unless a field holds a line break.
+
+    A record that goes on after a line break leaves a quote open, so its first line
+    has an odd number of quotes. The lines are searched for one in parallel.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    broken = spark.read.text(path).where(quotes % 2 == 1).limit(1).count() > 0
+    return {**CSV_READ_OPTIONS, "multiLine": str(broken).lower()}
+
+
 def _check_format(fmt: str) -> str:
     fmt = fmt.lower()
     if fmt not in FORMATS:
@@ -77,7 +88,7 @@ def read_result(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     fmt = _check_format(fmt)
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_READ_OPTIONS)
+        reader = reader.options(**csv_read_options(spark, path))
     elif fmt == "json":
         reader = reader.options(**_JSON_OPTIONS)
     return reader.load(path)

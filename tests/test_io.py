@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens import schema as S
@@ -140,3 +141,18 @@ def test_parquet_extract_without_a_required_column_fails(spark, sf0001, scratch)
     CrashExtracts(spark, sf0001).units.drop("veh_make_id").write.parquet(f"{folder}/crash_units.parquet")
     with pytest.raises(MissingColumnsError, match="veh_make_id"):
         CrashExtracts(spark, folder).units
+
+
+@pytest.mark.parametrize("note, tasks", [("plain", "many"), ("a line\nbreak", "one")])
+def test_large_csv_file_is_read_by_many_tasks(spark, scratch, note, tasks):
+    path = f"{scratch}/damages_{tasks}"
+    rows = spark.range(20_000).coalesce(1).select(F.col("id").alias("crash_id"), F.when(F.col("id") == 7, note).otherwise('FENCE, "LONG"').alias("damaged_property"))
+    sinks.write_result(rows, path, "csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        found = read_csv_extract(spark, path, S.DAMAGES)
+        assert (found.rdd.getNumPartitions() > 1) == (tasks == "many")
+        loaded = sorted(map(tuple, found.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert loaded == sorted(map(tuple, rows.collect()))
