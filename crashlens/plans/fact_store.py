@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans.facts import conflicting_unit_rows, unit_facts
 from crashlens.session import ensure_checkpoint_dir
+from crashlens.sources.sinks import complete_folders
 
 
 def crash_digests(*tables: DataFrame) -> DataFrame:
@@ -40,10 +41,7 @@ class UnitFactStore:
 
     def deliveries(self) -> list[int]:
         """Numbers of the deliveries that were stored to the end."""
-        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/index/delivery=*/_SUCCESS")
-        found = pattern.getFileSystem(conf).globStatus(pattern)
-        return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
+        return sorted(int(folder.split("=")[-1]) for folder in complete_folders(self.spark, f"{self.path}/index/delivery=*"))
 
     def _index(self, delivery: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/index/delivery={delivery}")

@@ -98,3 +98,10 @@ def export_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "csv"
     """Write ``df`` as one part file (replacing the folder) and return it read back."""
     write_result(df, path, fmt)
     return read_result(spark, path, fmt, df.schema)
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and were written to the end."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    marks = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    return sorted(f.getPath().getParent().toString() for f in marks.getFileSystem(conf).globStatus(marks) or [])
