@@ -4,12 +4,12 @@ A fingerprint holds, for each of 64 bits, whether most of a text's shingle
 hashes have it set. Similar texts get fingerprints that differ in few bits.
 
 Close fingerprints are found by the pigeonhole principle: with the 64 bits cut
-into five blocks, two fingerprints that differ in two bits agree on at least
-three whole blocks. Only fingerprints that share three blocks with another one
-are verified. Verification would be quadratic inside a large group of near
-copies, so it does not pair the group's members. Every member offers the
-fingerprints one bit away; two members that offer the same one differ in two
-bits at most, and each of them is linked to the smallest member offering it.
+into three blocks more than may differ, two close fingerprints agree on at
+least three whole blocks. Fingerprints are joined on every choice of three blocks, and
+their distance is verified. Inside a block that many share, such as that of a large
+group of near copies, pairs would grow with the square of its size. There every member
+offers the values up to half the distance away; members that offer the same one are close
+enough, and each is linked to the smallest of them.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from crashlens.llm.common import saved, table
 from crashlens.operators.graph import connected_components
 
 SEED = 42
-BLOCK_BITS = (13, 13, 13, 13, 12)
+SHARED_BLOCKS = 3
+PAIRED_BLOCK = 50
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -58,30 +59,39 @@ def simhash_fingerprints(documents: DataFrame, shingle_words: int, id_column: st
 
 
 def block_keys(fp: str, max_bits: int) -> F.Column:
-    """All ways to keep all but ``max_bits`` blocks of the fingerprint, as (choice, kept bits)."""
-    masks, low = [], 0
-    for width in BLOCK_BITS:
-        masks.append(((1 << width) - 1) << low)
-        low += width
-    kept = [sum(c) for c in combinations(masks, len(masks) - max_bits)]
+    """All ways to keep three whole blocks of the fingerprint, as (choice, kept bits)."""
+    cuts = [64 * i // (max_bits + SHARED_BLOCKS) for i in range(max_bits + SHARED_BLOCKS + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
+    kept = [sum(c) for c in combinations(masks, SHARED_BLOCKS)]
     signed = [m - (1 << 64) if m >= 1 << 63 else m for m in kept]
     return F.array(*(F.struct(F.lit(i).alias("choice"), F.col(fp).bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)))
 
 
+def _values_around(fingerprints: DataFrame, most: int) -> DataFrame:
+    """(fp, centre, away): all 64-bit values at most ``most`` bits away from each fingerprint."""
+    ring = fingerprints.select("fp", F.col("fp").alias("centre"), F.lit(0).alias("away"), F.lit(-1).alias("bit"))
+    found = ring
+    for _ in range(most):
+        further = ring.where("bit < 63").withColumn("bit", F.explode(F.sequence(F.col("bit") + 1, F.lit(63))))
+        ring = further.select("fp", F.expr("centre ^ shiftleft(1L, bit)").alias("centre"), (F.col("away") + 1).alias("away"), "bit")
+        found = found.unionByName(ring)
+    return found.drop("bit")
+
+
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """(src, dst) links that connect all distinct ``fp`` values at most ``max_bits`` (0 or 2) apart."""
-    if max_bits not in (0, 2):
-        raise ValueError("max_bits must be 0 or 2")
-    if max_bits == 0:
-        return fingerprints.select(F.col("fp").alias("src"), F.col("fp").alias("dst")).limit(0)
+    """(src, dst) links that connect all distinct ``fp`` values at most ``max_bits`` apart."""
     blocks = fingerprints.select("fp", F.explode(block_keys("fp", max_bits)).alias("block"))
-    shared = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("block")
-    close = saved(blocks.join(shared, "block", "left_semi").select("fp").distinct())
-    one_bit = F.array(F.col("fp"), *(F.col("fp").bitwiseXOR(F.lit(1 << b if b < 63 else -(1 << 63))) for b in range(64)))
-    offers = close.select("fp", F.explode(one_bit).alias("centre"))
-    smallest = offers.groupBy("centre").agg(F.min("fp").alias("src"), F.max("fp").alias("last")).where("src < last").select("centre", "src")
-    links = offers.join(smallest, "centre").select("src", F.col("fp").alias("dst")).where("src <> dst").distinct()
-    return links.where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
+    sizes = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = saved(blocks.join(sizes, "block"))
+    few = shared.where(F.col("n") <= PAIRED_BLOCK)
+    pairs = few.select("block", F.col("fp").alias("src")).join(few.select("block", F.col("fp").alias("dst")), "block").where("src < dst").select("src", "dst")
+    pairs = pairs.where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
+    # For an odd distance, one of the two stands nearer to the value in the middle.
+    offers = _values_around(shared.where(F.col("n") > PAIRED_BLOCK).select("fp").distinct(), (max_bits + 1) // 2)
+    nearest = F.min(F.when(F.col("away") <= max_bits // 2, F.col("fp"))).alias("src")
+    smallest = offers.groupBy("centre").agg(nearest, F.count(F.lit(1)).alias("n")).where("n > 1 AND src IS NOT NULL").select("centre", "src")
+    links = offers.join(smallest, "centre").select("src", F.col("fp").alias("dst")).where("src <> dst")
+    return pairs.unionByName(links).distinct()
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -7,7 +7,7 @@ import xxhash
 from helpers_llm import ODD_TEXTS, documents
 from pyspark.sql import functions as F
 
-from crashlens.llm import line_dedup
+from crashlens.llm import line_dedup, simhash
 from crashlens.llm.line_dedup import drop_repeated_lines
 from crashlens.llm.simhash import drop_near_copies, fingerprint_links, simhash_groups
 
@@ -44,24 +44,30 @@ def test_simhash_groups_equal_all_pairs(spark, sf0001):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
-def test_links_connect_exactly_the_close_fingerprints(spark):
-    r = random.Random(5)
-    values = {r.getrandbits(64) for _ in range(40)}
+@pytest.mark.parametrize("bits", range(7))
+@pytest.mark.parametrize("paired", [2, 50])
+def test_links_connect_exactly_the_close_fingerprints(spark, monkeypatch, bits, paired):
+    if paired == 2 and bits > 4:
+        pytest.skip("a large block would offer 43,745 values for each of its fingerprints")
+    monkeypatch.setattr(simhash, "PAIRED_BLOCK", paired)
+    r = random.Random(bits)
+    values = {r.getrandbits(64) for _ in range(12)}
     for v in list(values):
-        for _ in range(4):
-            v ^= 1 << r.randrange(64) ^ 1 << r.randrange(64)
+        for _ in range(6):
+            for b in r.sample(range(64), max(1, bits + r.choice([-1, 0, 0, 1]))):
+                v ^= 1 << b
             values.add(v)
     values = sorted(values)
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    links = fingerprint_links(spark.createDataFrame([(s,) for s in signed], "fp long"))
+    links = fingerprint_links(spark.createDataFrame([(s,) for s in signed], "fp long"), bits)
     position = {s: i for i, s in enumerate(signed)}
     parent = list(range(len(values)))
     for link in links.collect():
         a, b = position[link.src], position[link.dst]
-        assert (values[a] ^ values[b]).bit_count() <= 2
+        assert (values[a] ^ values[b]).bit_count() <= bits
         low, high = sorted((parent[a], parent[b]))
         parent = [low if p == high else p for p in parent]
-    assert parent == list(components(dict(enumerate(values)), 2).values())
+    assert parent == list(components(dict(enumerate(values)), bits).values())
 
 
 def test_simhash_of_an_empty_table(spark):
