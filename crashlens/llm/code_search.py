@@ -3,8 +3,9 @@
 Codes are 64 bits, cut into segments. The search looks up each query's segments
 at distance 0, one after another, then all at distance 1, and so on. A code not
 found by then differs in more than r bits in the segments done at radius r, and
-in r bits at least in the others. Full distances are verified, and a query is
-dropped once its k-th distance is below the sum of these bits.
+in r bits at least in the others. Full distances are verified in the lookup's join, which
+drops codes farther than the query's k-th distance so far. A query is done
+once its k-th distance is below the sum of these bits.
 
 Equal codes are indexed once, with their k smallest ids, so a code that very
 many rows share adds a few rows to the index.
@@ -68,20 +69,20 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10, segments: i
     distinct = saved(index.where("copy = 1").select("code", F.posexplode(_segments("code", width)).alias("segment", "value")))
     rows_of = index.groupBy("code").agg(F.count(F.lit(1)).alias("copies"))
     asked = saved(queries.where("code is not null").select(F.col("code").alias("q")).distinct())
-    found, left, step = None, asked, 0
+    found, left, step = None, asked.withColumn("most", F.lit(BITS)), 0
     while wanted and step < segments * (width + 1) and left.limit(1).count():
         radius, segment = divmod(step, segments)
         # Flips at this radius are at most C(width, radius) numbers.
         flips = F.broadcast(queries.sparkSession.createDataFrame([(sum(1 << b for b in bits),) for bits in combinations(range(width), radius)], "flip long"))
-        probes = left.select("q", _segments("q", width)[segment].alias("own")).join(flips).select("q", F.lit(segment).alias("segment"), F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
-        hits = probes.join(distinct, ["segment", "value"]).withColumn("radius", F.lit(radius)).where(_first_seen(width))
+        probes = left.select("q", "most", _segments("q", width)[segment].alias("own")).join(flips).select("q", "most", F.lit(segment).alias("segment"), F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
+        hits = probes.join(distinct, ["segment", "value"]).where(F.bit_count(F.col("q").bitwiseXOR(F.col("code"))) <= F.col("most")).withColumn("radius", F.lit(radius)).where(_first_seen(width))
         measured = hits.select("q", "code", F.bit_count(F.col("q").bitwiseXOR(F.col("code"))).alias("distance")).join(rows_of, "code")
         measured = measured if found is None else measured.unionByName(found)
         # With its copies counted, a code is needed only while fewer than k rows are strictly nearer.
         nearer = Window.partitionBy("q").orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)
         found = saved(measured.withColumn("nearer", F.coalesce(F.sum("copies").over(nearer), F.lit(0))).where(F.col("nearer") < wanted).drop("nearer"))
-        proven = found.where(F.col("distance") <= step).groupBy("q").agg(F.sum("copies").alias("n")).where(F.col("n") >= wanted)
-        left = saved(left.join(proven, "q", "left_anti"))
+        reached = found.groupBy("q").agg(F.max("distance").alias("kth"), F.sum("copies").alias("n")).where(F.col("n") >= wanted)
+        left = saved(left.select("q").join(reached, "q", "left").where(F.col("kth").isNull() | (F.col("kth") > step)).select("q", F.coalesce("kth", F.lit(BITS)).alias("most")))
         step += 1
     if found is None:
         found = asked.select("q", F.col("q").alias("code"), F.lit(0).alias("distance"), F.lit(0).cast("long").alias("copies")).limit(0)

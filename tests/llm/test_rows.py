@@ -153,3 +153,10 @@ def test_archives_read_back(spark, scratch, range_bytes):
 def test_quality_columns_stand_in_order(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert judge_quality(documents(spark, ["a"]), labels).columns == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_echo_words"]
+
+
+def test_nearest_codes_with_clashing_columns(spark):
+    codes = spark.createDataFrame([(i, i * 37, "clash", 1) for i in range(30)], "id long, code long, q string, most int")
+    rows = nearest_codes(codes.where("id < 3"), codes, k=3).collect()
+    expected = {(a, b, (a * 37 ^ b * 37).bit_count()) for a in range(3) for b in sorted(range(30), key=lambda b: ((a * 37 ^ b * 37).bit_count(), b))[:3]}
+    assert {(r.query_id, r.id, r.distance) for r in rows} == expected
