@@ -20,6 +20,7 @@ from crashlens.plans import facts as FT
 from crashlens.plans import models as M
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
+from crashlens.plans import recorders as RC
 from crashlens.plans import report_job
 from crashlens.plans import reports as R
 from crashlens.plans import statistics as SX
@@ -372,6 +373,12 @@ def hit_and_run_weekly_stream(spark: SparkSession, folder: str) -> DataFrame:
     return RS.weekly_hit_and_run_counts(spark, folder, units, target, checkpoint, f"{S.REPORTS}*.parquet")
 
 
+def overdue_fatal_followups_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts so far; report files must land in ``folder`` in order of arrival."""
+    target, checkpoint = _stream_dirs(spark, "overdue_fatal_followups_stream", folder)
+    return RS.overdue_fatal_followups(spark, folder, target, checkpoint, f"{S.REPORTS}*.parquet")
+
+
 # Writing results.
 # Read back, the exported table equals the damage extract as a bag of rows.
 SINGLE_FILE_EXPORT_SQL = "SELECT * FROM crash_damages"
@@ -453,3 +460,8 @@ def county_crash_surges(spark: SparkSession, folder: str) -> DataFrame:
 def public_person_release(spark: SparkSession, folder: str) -> DataFrame:
     x = _x(spark, folder)
     return SX.public_person_release(x.persons, x.reports)
+
+
+def recorder_injury_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return RC.recorder_injury_alerts(x.recorders, x.persons)

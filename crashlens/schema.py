@@ -1,4 +1,4 @@
-"""Declared schemas of the seven crash extracts and the labels the analyses test.
+"""Declared schemas of the crash extracts and the labels the analyses test.
 
 Extracts arrive with lower-case column names. Crash keys are ``bigint``, unit,
 person and counter columns ``int``, report times ``timestamp`` and everything
@@ -17,6 +17,7 @@ DAMAGES = "crash_damages"
 ENDORSEMENTS = "crash_endorsements"
 RESTRICTIONS = "crash_restrictions"
 REPORTS = "crash_reports"
+RECORDERS = "crash_recorders"
 
 EXTRACTS = (UNITS, PERSONS, CHARGES, DAMAGES, ENDORSEMENTS, RESTRICTIONS)
 ALL_TABLES = EXTRACTS + (REPORTS,)
@@ -119,6 +120,10 @@ REPORT_SCHEMA = _struct(
     ]
 )
 
+RECORDER_SCHEMA = _struct(
+    [("crash_id", _L), ("unit_nbr", _I), ("speed_change_kmh", _I), ("belt_fastened_fl", _S), ("rollover_fl", _S)]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     UNITS: UNIT_SCHEMA,
     PERSONS: PERSON_SCHEMA,
@@ -127,6 +132,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ENDORSEMENTS: ENDORSEMENT_SCHEMA,
     RESTRICTIONS: RESTRICTION_SCHEMA,
     REPORTS: REPORT_SCHEMA,
+    RECORDERS: RECORDER_SCHEMA,
 }
 
 UNIT_COLUMNS = tuple(f.name for f in UNIT_SCHEMA.fields)
@@ -141,6 +147,7 @@ REPORT_KEY = ("crash_id", "report_version")
 GENDER_MALE = "MALE"
 GENDER_FEMALE = "FEMALE"
 INJURY_KILLED = "KILLED"
+NOT_INJURED = "NOT INJURED"
 AIRBAG_NOT_DEPLOYED = "NOT DEPLOYED"
 HIT_AND_RUN_YES = "Y"
 UNLICENSED = "UNLICENSED"

@@ -161,3 +161,7 @@ class CrashExtracts:
     @property
     def reports(self) -> DataFrame:
         return self.table(S.REPORTS)
+
+    @property
+    def recorders(self) -> DataFrame:
+        return self.table(S.RECORDERS)
