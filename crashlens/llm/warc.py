@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -68,6 +69,14 @@ def with_first_copy(records: DataFrame, min_bytes: int) -> DataFrame:
     return joined.withColumn("refers_to", F.when(F.col("first") < F.col("id"), F.col("first"))).drop("sha1", "first")
 
 
+def file_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system that ``uri`` names, and the path inside it; Spark's ``s3a`` is plain ``s3`` here."""
+    try:
+        return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"archives can't be kept at {uri}") from error
+
+
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_column: str = "page_id", uri_column: str = "url", payload_column: str = "html") -> DataFrame:
     """Write one record per row of ``pages`` below ``folder``; returns (path, bytes) of the archives.
 
@@ -77,12 +86,13 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_column:
     with a NULL id as responses. An empty table gives no archives. Each task
     attempt writes files of its own, and only those of finished tasks are returned.
     """
+    file_store(folder)  # An address that can't be used fails here, before any work.
     id_text = F.col("id").cast("string")
     records = pages.select(F.col(id_column).alias("id"), F.coalesce(uri_column, F.lit("")).alias("uri"), F.coalesce(payload_column, F.lit("")).cast("binary").alias("payload"))
     rows = with_first_copy(records, min_bytes).select(F.coalesce(id_text, F.lit("")), "uri", "payload", F.col("refers_to").cast("string"), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_store(folder)
         store.create_dir(root, recursive=True)
         done, out, size, name = [], None, 0, ""
         for batch in batches:
@@ -192,7 +202,7 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
         rows, held = [], 0
         for batch in batches:
             for path, size, start in zip(*(c.to_pylist() for c in batch.columns)):
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = file_store(path)
                 with store.open_input_file(name) as source:
                     for record in range_records(_Bytes(source, size), start, min(start + range_bytes, size)):
                         rows.append(parsed(record))

@@ -160,3 +160,10 @@ def test_nearest_codes_with_clashing_columns(spark):
     rows = nearest_codes(codes.where("id < 3"), codes, k=3).collect()
     expected = {(a, b, (a * 37 ^ b * 37).bit_count()) for a in range(3) for b in sorted(range(30), key=lambda b: ((a * 37 ^ b * 37).bit_count(), b))[:3]}
     assert {(r.query_id, r.id, r.distance) for r in rows} == expected
+
+
+def test_archive_addresses(spark):
+    store, path = warc.file_store("s3a://bucket/archives?region=eu-west-1")
+    assert (store.type_name, path) == ("s3", "bucket/archives")
+    with pytest.raises(ValueError, match="gopher"):
+        warc.write_archives(spark.range(1), "gopher://archives")
