@@ -44,23 +44,19 @@ class PieceVocabulary:
         normal = [i for i in ids if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
         self.ids = {self.strings[i]: i for i in normal}
         self.scores = {self.strings[i]: sp.get_score(i) for i in normal}
-        self.bytes = {i: int(self.strings[i][3:5], 16) for i in ids if sp.is_byte(i)}
-        self.byte_ids = {b: i for i, b in self.bytes.items()}
-        self.silent = {i for i in ids if sp.is_control(i)}
-        self.special = np.array([i in self.bytes or i in self.silent for i in ids])
+        self.byte_ids = {int(self.strings[i][3:5], 16): i for i in ids if sp.is_byte(i)}
+        self.raw = [b"" if sp.is_control(i) else piece.replace(BLANK, " ").encode() for i, piece in enumerate(self.strings)]
+        for byte, i in self.byte_ids.items():
+            self.raw[i] = bytes([byte])
         self.longest = max(map(len, self.ids))
-        endings = {}
-        for piece in self.ids:
-            endings.setdefault(piece[-3:], {1, 2}).add(len(piece))
-        # Last three characters -> lengths of the pieces that end with them, longest first.
-        self.lengths = {end: tuple(sorted(lengths, reverse=True)) for end, lengths in endings.items()}
+        self.beginnings = {piece[:i] for piece in self.ids for i in range(1, len(piece) + 1)}
         if any(BLANK in piece.lstrip(BLANK) for piece in self.ids):
             raise ValueError("pieces that span words are not supported")
         self.edges = functools.lru_cache(CACHED_PAIRS)(self._edges)
-        self.adjacent = functools.lru_cache(CACHED_PAIRS)(self._adjacent)
-        self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        self.part = WordCache(self._part, CACHED_PAIRS)
-        self.feed_alone = not any("\n" in pair for pair in self.joined)
+        self.adjacent = WordCache(lambda pair: self._adjacent(*pair), CACHED_PAIRS)
+        self.follow = WordCache(self._follow, CACHED_PAIRS)
+        self.feed_alone = not any("\n" in piece for piece in self.ids if len(piece) > 1)
+        self.id_bytes = WordCache(self._id_bytes, CACHED_PAIRS)
         self.words = WordCache(lambda word: self._word(BLANK + word))
         self.bare = WordCache(self._word, CACHED_PAIRS)
 
@@ -103,77 +99,67 @@ class PieceVocabulary:
             else:
                 j += 1
 
-    def _piece_ids(self, piece: str) -> list[int]:
+    def _follow(self, seen: str) -> tuple[str, list[tuple[str, int]]]:
+        """The longest end of ``seen`` that begins a piece, and the pieces that end there with their lengths, longest first.
+
+        The last character always counts as a piece.
+        """
+        while len(seen) > 1 and seen not in self.beginnings:
+            seen = seen[1:]
+        ends = [seen[i:] for i in range(len(seen))]
+        return seen, [(end, len(end)) for end in ends if end in self.ids or len(end) == 1]
+
+    def _id_bytes(self, piece: str) -> bytes:
+        """32-bit ids of one piece; a character that is none is spelt in bytes."""
         found = self.ids.get(piece)
-        return [found] if found is not None else [self.byte_ids[b] for b in piece.encode()]
+        return array("i", [self.byte_ids[b] for b in piece.encode()] if found is None else [found]).tobytes()
 
     def search(self, text: str):
         """Yield the pieces of ``text`` in order, each as soon as it is final."""
-        window = {0: ("", None)}  # boundary -> (last piece, path before it)
-        ids, adjacent, lengths, longest = self.ids, self.adjacent, self.lengths, self.longest
-        for end in range(1, len(text) + 1):
+        last = [""]  # for each boundary of the window, the piece that ends there
+        adjacent, follow, seen, room = self.adjacent, self.follow, "", 5 * self.longest
+        for character in text:
+            seen, pieces = follow[seen + character]
             # One piece always fits, as every beginning of a text has an encoding.
-            for length in lengths.get(text[end - 3 : end], (2, 1)) if end > 2 else range(end, 0, -1):
-                if length > end:
-                    continue
-                piece = text[end - length : end]
-                if piece in ids or length == 1:
-                    before = window[end - length]
-                    if not before[0] or adjacent(before[0], piece):
-                        window[end] = (piece, before)
-                        break
-            if end % (4 * longest) == 0:
-                final, window = self._converged({b: window[b] for b in range(end - longest + 1, end + 1)})
-                yield from final
-        last, path = window[len(text)], []
-        while last[1] is not None:
-            path.append(last[0])
-            last = last[1]
-        yield from reversed(path)
+            for piece, length in pieces:
+                before = last[-length]
+                if not before or adjacent[before, piece]:
+                    last.append(piece)
+                    break
+            if len(last) > room:
+                common = self._common_boundary(last)
+                yield from self._path(last, common)
+                last = last[common:]
+                room = 2 * len(last) + 4 * self.longest
+        yield from self._path(last, len(last) - 1)
 
     @staticmethod
-    def _converged(window: dict) -> tuple[list[str], dict]:
-        """Pieces that all surviving paths share, and the window with paths that begin after them."""
-        paths = {}
-        for boundary, node in window.items():
-            path = []
-            while node[1] is not None:
-                path.append(node[0])
-                node = node[1]
-            paths[boundary] = (node[0], path[::-1])
-        shortest = min(len(p) for _, p in paths.values())
-        shared = 0
-        while shared < shortest - 1 and len({p[shared] for _, p in paths.values()}) == 1:
-            shared += 1
-        first, some = next(iter(paths.values()))
-        final = some[:shared]
-        root = (final[-1] if final else first, None)
-        rebuilt, known = {}, {(): root}
-        for boundary, (_, path) in paths.items():
-            rest = tuple(path[shared:])
-            for i in range(1, len(rest) + 1):
-                if rest[:i] not in known:
-                    known[rest[:i]] = (rest[i - 1], known[rest[: i - 1]])
-            rebuilt[boundary] = known[rest]
-        return final, rebuilt
-
-    def _part(self, part: str) -> list[int]:
-        found = self.ids.get(part)
-        return [found] if found is not None else [i for piece in self.search(part) for i in self._piece_ids(piece)]
+    def _path(last: list[str], end: int) -> list[str]:
+        """The pieces from the start of the window to the boundary ``end``."""
+        path = []
+        while end:
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
+
+    def _common_boundary(self, last: list[str]) -> int:
+        """The latest boundary on the paths to all boundaries from which a piece can still go on."""
+        open_ends = set(range(len(last) - self.longest, len(last)))
+        while len(open_ends) > 1:
+            latest = max(open_ends)
+            open_ends.remove(latest)
+            open_ends.add(latest - len(last[latest]))
+        return open_ends.pop()
 
     def _word(self, word: str) -> bytes:
-        """32-bit ids of ``word``, searched in parts: all paths meet between two characters that no piece joins."""
+        """32-bit ids of ``word``."""
+        if word in self.ids:
+            return self.id_bytes[word]
         if self.feed_alone and "\n" in word:
             # Words joined by a line feed seldom come again, but each of them does.
             first, *others = word.split("\n")
-            feed = array("i", self.part["\n"]).tobytes()
-            return feed.join([self.words[first[1:]] if first[:1] == BLANK else self.bare[first], *map(self.bare.__getitem__, others)])
-        ids, start, joined = [], 0, self.joined
-        for i in range(1, len(word)):
-            if word[i - 1 : i + 1] not in joined:
-                ids += self.part[word[start:i]]
-                start = i
-        return array("i", ids + self.part[word[start:]] if word else ids).tobytes()
+            return self.id_bytes["\n"].join([self.words[first[1:]] if first[:1] == BLANK else self.bare[first], *map(self.bare.__getitem__, others)])
+        return b"".join(map(self.id_bytes.__getitem__, self.search(word)))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the whole text, with the model's leading blank."""
@@ -185,15 +171,7 @@ class PieceVocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids; bytes that are not UTF-8 become replacement characters."""
-        if not self.special[ids].any():
-            text = "".join(map(self.strings.__getitem__, ids.tolist()))
-        else:
-            raw = b"".join(
-                bytes([self.bytes[i]]) if i in self.bytes else b"" if i in self.silent else self.strings[i].encode()
-                for i in ids.tolist()
-            )
-            text = raw.decode("utf-8", "replace")
-        return text.replace(BLANK, " ").removeprefix(" ")
+        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
 @functools.lru_cache(maxsize=2)

@@ -52,9 +52,10 @@ def test_search_gives_out_pieces_before_a_long_word_ends():
     read = []
 
     class Watched(str):
-        def __getitem__(self, key):
-            read.append(key.stop)
-            return str.__getitem__(self, key)
+        def __iter__(self):
+            for i, character in enumerate(str(self)):
+                read.append(i)
+                yield character
 
     next(vocabulary.search(Watched(word)))
     assert max(read) < 10 * vocabulary.longest
