@@ -30,6 +30,7 @@ BLANK = "▁"
 WORD_START = re.compile(rf"(?<=[^{BLANK}])(?={BLANK})")
 NEVER = float("-inf")
 CACHED_PAIRS = 1 << 17
+NO_CHARACTER = re.compile("[\udc80-\udcff]")
 
 
 class PieceVocabulary:
@@ -170,8 +171,14 @@ class PieceVocabulary:
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        """Text of the ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+        """Text of the ids; each byte that is not UTF-8 becomes a replacement character."""
+        raw = b"".join(map(self.raw.__getitem__, ids.tolist()))
+        try:
+            text = raw.decode()
+        except UnicodeDecodeError:
+            text = NO_CHARACTER.sub("\ufffd", raw.decode("utf-8", "surrogateescape"))
+        # Only a piece's blank is the model's own; a first blank spelt as a byte belongs to the text.
+        return text if ids[:1].tolist() == [self.byte_ids.get(32)] else text.removeprefix(" ")
 
 
 @functools.lru_cache(maxsize=2)

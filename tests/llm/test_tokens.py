@@ -45,6 +45,16 @@ def test_pieces_equal_the_library(spark, texts):
         assert r.checked.ids == r.ids and r.checked.round_trip == (r.back == text), text
 
 
+def test_any_ids_decode_as_by_the_library():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    pieces, library, r = PieceVocabulary(model), sentencepiece.SentencePieceProcessor(model_proto=model), random.Random(5)
+    for most in (300, 32_000):  # the first ids are control pieces and single bytes
+        for _ in range(2000):
+            ids = [r.randrange(3, most) for _ in range(8)]
+            assert pieces.decode(np.array(ids, np.int32)) == library.decode(ids)
+
+
 def test_search_gives_out_pieces_before_a_long_word_ends():
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         vocabulary = PieceVocabulary(f.read())
