@@ -156,3 +156,25 @@ def test_large_csv_file_is_read_by_many_tasks(spark, scratch, note, tasks):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert loaded == sorted(map(tuple, rows.collect()))
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+@pytest.mark.parametrize("sort_by", [None, ["crash_id"]])
+def test_one_text_file_is_written_by_many_tasks(spark, scratch, fmt, sort_by):
+    context, path = spark.sparkContext, f"{scratch}/joined-{fmt}-{bool(sort_by)}"
+    rows = spark.range(200_000, numPartitions=4).selectExpr("id * 7919 % 200000 AS crash_id", "if(id % 3 = 0, NULL, repeat(uuid(), 3)) AS damaged_property")
+    rows = rows.localCheckpoint()
+    context.setJobGroup(path, "one file")
+    sinks.write_result(rows, path, fmt, sort_by)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup(path) for s in tracker.getJobInfo(j).stageIds}
+    # Without sorting no row moves, so the tasks that hold the rows write them; only the header has a job of its own.
+    tasks = sorted(tracker.getStageInfo(s).numTasks for s in stages)
+    assert tasks == ([1, 4] if fmt == "csv" else [4]) if sort_by is None else tasks[-1] > 1
+    assert len(_data_files(path)) == 1 and os.path.exists(f"{path}/_SUCCESS")
+    back = sinks.read_result(spark, path, fmt, rows.schema)
+    assert as_bag(back.collect()) == as_bag(rows.collect())
+    if sort_by:
+        first = [line.split(",")[0] for line in open(f"{path}/{_data_files(path)[0]}")][1:] if fmt == "csv" else [r.crash_id for r in back.coalesce(1).collect()]
+        assert list(map(int, first)) == list(range(200_000))
