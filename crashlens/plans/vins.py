@@ -10,6 +10,7 @@ from crashlens.functions.labels import valid_vin
 #: Values of the letters that may occur, and the weights of the 17 places.
 LETTERS, LETTER_VALUES = "ABCDEFGHJKLMNPRSTUVWXYZ", "12345678123457923456789"
 WEIGHTS = (8, 7, 6, 5, 4, 3, 2, 10, 0, 9, 8, 7, 6, 5, 4, 3, 2)
+PLACE_GROUPS = 4
 
 
 def sound_vin(vin: str | Column = "vin") -> Column:
@@ -25,15 +26,17 @@ def mistyped_vins(vins: DataFrame) -> DataFrame:
     """Values of ``vins`` (vin) that aren't sound but one character away from a sound one, with the VIN they stand for.
 
     ``candidates`` counts the sound VINs so near; ``intended_vin`` is NULL if there are several.
-    Two values differ in one place exactly if they are equal without the character
-    there, so they are joined on their remainders. A remainder has few values,
-    one for each character that can stand in the gap.
+    The places are dealt into a few groups. Two values that differ in one place
+    are equal outside its group, so they are joined on a hash of the rest and then
+    compared. Neighbouring places go to different groups, so that no rest leaves
+    out a whole maker's code or serial number, and few values share one.
     """
     listed = vins.where(F.char_length("vin") == len(WEIGHTS)).select("vin").distinct().withColumn("sound", sound_vin())
-    places = F.transform(F.sequence(F.lit(1), F.lit(len(WEIGHTS))), lambda i: F.struct(i.alias("place"), F.concat(F.substring(F.col("vin"), F.lit(1), i - 1), F.substring(F.col("vin"), i + 1, F.lit(99))).alias("rest")))
-    rests = listed.select("vin", "sound", F.explode(places).alias("gap"))
-    near = rests.where("sound").select(F.col("vin").alias("meant"), "gap")
-    pairs = rests.where("NOT sound").join(near, "gap")
+    rests = [F.xxhash64(F.lit(g), *(F.substring("vin", i + 1, 1) for i in range(len(WEIGHTS)) if i % PLACE_GROUPS != g)) for g in range(PLACE_GROUPS)]
+    wrong = listed.where("NOT sound").select("vin", F.explode(F.array(*rests)).alias("rest"))
+    near = listed.where("sound").select(F.col("vin").alias("meant"), F.explode(F.array(*rests)).alias("rest"))
+    # Both have the same length, so one edit is one other character.
+    pairs = wrong.join(near, "rest").where(F.levenshtein("vin", "meant", 1) == 1).select("vin", "meant").distinct()
     return pairs.groupBy("vin").agg(F.count("*").alias("candidates"), F.min("meant").alias("meant")).select(
         "vin", "candidates", F.when(F.col("candidates") == 1, F.col("meant")).alias("intended_vin")
     )
