@@ -67,7 +67,7 @@ class UnitFactStore:
         index = self._compared(crash_digests(units, persons, reports), delivery).checkpoint()
         differing = index.where("change <> 'same'").select("crash_id")
         some_units, some_persons, some_reports = (t.join(differing, "crash_id", "left_semi") for t in (units, persons, reports))
-        for name, rows in (("facts", unit_facts(some_units, some_persons, some_reports)), ("conflicts", conflicting_unit_rows(some_units).distinct()), ("index", index)):
+        for name, rows in (("facts", unit_facts(some_units, some_persons, some_reports)), ("conflicts", conflicting_unit_rows(units, some_units).distinct()), ("index", index)):
             rows.write.mode("overwrite").parquet(f"{self.path}/{name}/delivery={delivery}")
 
     def _current(self, name: str, delivery: int | None) -> DataFrame:

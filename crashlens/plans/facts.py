@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from crashlens import schema as S
 from crashlens.plans.reports import _LATEST_CTE, latest_reports
+from crashlens.session import ensure_checkpoint_dir
 
 UNKNOWN_LABELS = ("", "NA", "UNKNOWN", "NOT REPORTED", "INVALID VALUE")
 FACTOR_COLUMNS = ("contrib_factr_1_id", "contrib_factr_2_id", "contrib_factr_p1_id")
 NO_FACTOR = ("NA", "NONE")
 SMALLEST_PERCENT = 1
+MOST_KEYS_SENT = 500_000  # keys of conflicting units that every executor gets whole
 
 
 def tidy(label: str) -> Column:
@@ -76,11 +78,18 @@ def unit_facts(units: DataFrame, persons: DataFrame, reports: DataFrame) -> Data
     )
 
 
-def conflicting_unit_rows(units: DataFrame) -> DataFrame:
-    """All rows of the units that ``unit_facts`` leaves out."""
-    keys = _unit_states(units).where("not agrees").select(*(F.col(k).alias(f"_{k}") for k in S.UNIT_KEY))
+def conflicting_unit_rows(units: DataFrame, searched: DataFrame | None = None) -> DataFrame:
+    """All rows of the units that ``unit_facts`` leaves out.
+
+    ``searched`` are the rows of the crashes in which to look for such units, by default all.
+    Their keys are found first and kept in the checkpoint folder. While they are few, the
+    rows, which have many columns, are picked where they are read instead of shuffled.
+    """
+    ensure_checkpoint_dir(units.sparkSession)
+    states = _unit_states(units if searched is None else searched)
+    keys = states.where("not agrees").select(*(F.col(k).alias(f"_{k}") for k in S.UNIT_KEY)).checkpoint()
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in S.UNIT_KEY]
-    return units.join(keys, same, "left_semi")
+    return units.join(F.broadcast(keys) if keys.count() <= MOST_KEYS_SENT else keys, same, "left_semi")
 
 
 def write_unit_facts(units: DataFrame, persons: DataFrame, reports: DataFrame, path: str) -> tuple[str, str]:

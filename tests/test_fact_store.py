@@ -73,3 +73,22 @@ def test_digests_tell_nulls_and_tables_apart(spark):
     both = crash_digests(one.where("crash_id = 3"), one.where("crash_id = 3")).first().digest
     assert both != crash_digests(one.where("crash_id = 3"), one.limit(0)).first().digest != crash_digests(one.limit(0), one.where("crash_id = 3")).first().digest
     assert crash_digests(one.unionByName(one)).select("digest").collect() == crash_digests(one).select("digest").collect()
+
+
+def test_few_conflicting_rows_are_picked_without_a_shuffle(spark, monkeypatch):
+    """A crash may hold a large share of all unit rows, which one task would get if they were shuffled by crash."""
+    made_up = [(1, 1, "FORD"), (1, 1, "KIA"), (1, 2, "FORD"), (1, 2, " ford"), (2, 1, None), (2, 1, "KIA"), (3, 1, "KIA"), (3, 1, "FORD")]
+    units = spark.createDataFrame(made_up, "crash_id long, unit_nbr int, veh_make_id string").selectExpr("*", "'VAN' AS veh_body_styl_id", "0 AS tot_injry_cnt", "0 AS death_cnt")
+    wanted = [(1, 1, "FORD"), (1, 1, "KIA"), (2, 1, None), (2, 1, "KIA")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = conflicting_unit_rows(units, units.where("crash_id < 3")).select("crash_id", "unit_nbr", "veh_make_id")
+        assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert as_bag(rows.collect()) == as_bag(wanted)
+        monkeypatch.setattr("crashlens.plans.facts.MOST_KEYS_SENT", 0)
+        rows = conflicting_unit_rows(units, units.where("crash_id < 3")).select("crash_id", "unit_nbr", "veh_make_id")
+        assert "Exchange hashpartitioning" in rows._jdf.queryExecution().executedPlan().toString()
+        assert as_bag(rows.collect()) == as_bag(wanted)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
