@@ -23,11 +23,6 @@ def tidy(label: str) -> Column:
     return F.when(~text.isin(*UNKNOWN_LABELS), text)
 
 
-def _agree(column: Column) -> Column:
-    """Whether all rows of a group hold the same value, NULL counting as one."""
-    return F.min(F.struct(column)) == F.max(F.struct(column))
-
-
 def _tidy_sql(column: str) -> str:
     text = f"upper(trim({column}, ' ' || chr(9) || chr(10) || chr(13)))"
     return f"CASE WHEN {text} NOT IN ('', 'NA', 'UNKNOWN', 'NOT REPORTED', 'INVALID VALUE') THEN {text} END"
@@ -53,10 +48,19 @@ LEFT JOIN d ON f.crash_id = d.crash_id AND f.unit_nbr = d.unit_nbr
 
 
 def _unit_states(units: DataFrame) -> DataFrame:
-    """One row per unit key with its measures and whether all its rows agree on them."""
+    """One row per unit key with its measures and whether all its rows agree on them, NULL counting as a value."""
     measures = {"make": tidy("veh_make_id"), "body_style": tidy("veh_body_styl_id"), "tot_injry_cnt": F.col("tot_injry_cnt"), "death_cnt": F.col("death_cnt")}
     state = F.struct(*(c.alias(n) for n, c in measures.items()))
-    return units.groupBy(*S.UNIT_KEY).agg(F.min(state).alias("state"), _agree(state).alias("agrees"))
+    return units.groupBy(*S.UNIT_KEY).agg(F.min(state).alias("state"), (F.min(state) == F.max(state)).alias("agrees"))
+
+
+def _first_person(value: Column) -> Column:
+    """``value`` of a group's lowest person number, NULL where the rows of that number disagree."""
+    number = F.col("prsn_nbr")
+    low = F.min(F.struct(number.isNull(), number, value.alias("value")))["value"]
+    # The complement turns the order of the numbers round, so this is the same person's highest value.
+    high = F.max(F.struct(number.isNotNull(), F.bitwise_not(number), value.alias("value")))["value"]
+    return F.when(low == high, low)
 
 
 def unit_facts(units: DataFrame, persons: DataFrame, reports: DataFrame) -> DataFrame:
@@ -70,10 +74,9 @@ def unit_facts(units: DataFrame, persons: DataFrame, reports: DataFrame) -> Data
         "crash_id", "crash_ts", tidy("cnty_nm").alias("county"), tidy("crash_sev_id").alias("severity")
     )
     values = {"driver_gender": tidy("prsn_gndr_id"), "driver_licence_state": tidy("drvr_lic_state_id"), "driver_age": F.col("prsn_age")}
-    one_person = persons.groupBy(*S.UNIT_KEY, "prsn_nbr").agg(*(F.when(_agree(v), F.min(v)).alias(n) for n, v in values.items()))
-    first = F.min(F.struct(F.col("prsn_nbr").isNull(), "prsn_nbr", *values)).alias("first")
-    drivers = one_person.groupBy(*S.UNIT_KEY).agg(first).select(*S.UNIT_KEY, *(f"first.{n}" for n in values))
-    return facts.join(crashes, "crash_id", "left").join(drivers, list(S.UNIT_KEY), "left").select(
+    drivers = persons.groupBy(*S.UNIT_KEY).agg(*(_first_person(v).alias(n) for n, v in values.items()))
+    # Both sides of the first join are grouped by unit already, so only its result is shuffled for the second.
+    return facts.join(drivers, list(S.UNIT_KEY), "left").join(crashes, "crash_id", "left").select(
         *facts.columns, "crash_ts", "county", "severity", *values
     )
 

@@ -7,6 +7,7 @@ import pytest
 
 from crashlens import jobs
 from crashlens.plans import facts, streets
+from crashlens.sources.extracts import CrashExtracts
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -23,6 +24,18 @@ def test_matches_sql(spark, request, folder_name, name, sql):
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), sql)
 
 
+def test_unit_facts_shuffle_each_table_once(spark, odd):
+    """Units and persons meet where they were grouped; only the result is shuffled again, to meet the reports."""
+    x = CrashExtracts(spark, odd)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = facts.unit_facts(x.units, x.persons, x.reports)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 def test_factor_sets_match_counting_every_combination(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
