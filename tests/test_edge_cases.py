@@ -240,7 +240,7 @@ def test_every_query_runs_on_empty_extracts(spark, scratch):
     from crashlens import jobs
 
     folder = tempfile.mkdtemp(dir=scratch, prefix="empty-")
-    for name in S.ALL_TABLES:
+    for name in (*S.ALL_TABLES, S.RECORDERS):
         pq.write_table(spark.createDataFrame([], S.SCHEMAS[name]).toArrow(), os.path.join(folder, f"{name}.parquet"))
     runnable = [
         fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)

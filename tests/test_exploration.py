@@ -125,6 +125,17 @@ def test_a_long_chain_of_links_is_one_group(spark):
     assert {r.component for r in graph.connected_components(edges).collect()} == {0}
 
 
+def test_dense_points_settle_within_few_scans(spark):
+    points = spark.range(50_000).selectExpr("id", "pmod(xxhash64(id, 1), 1000003) / 1e5 as x", "pmod(xxhash64(id, 2), 1000003) / 1e5 as y")
+    rows = clustering.kmeans_2d(points, "x", "y", 50, max_rounds=30).toPandas()
+    assert sorted(rows["id"]) == list(range(50_000))
+    means = rows.groupby("cluster")[["x", "y", "centre_x", "centre_y"]].mean()
+    assert list(means.index) == list(range(50))
+    assert abs(means[["x", "y"]].to_numpy() - means[["centre_x", "centre_y"]].to_numpy()).max() < 1e-9
+    distances = ((rows[["x", "y"]].to_numpy()[:, None] - means[["centre_x", "centre_y"]].to_numpy()) ** 2).sum(axis=2)
+    assert (distances[range(50_000), rows["cluster"]] <= distances.min(axis=1) + 1e-12).all()
+
+
 def test_centres_that_do_not_settle_are_an_error(spark):
     points = spark.range(400).selectExpr("sin(id * 7.3) as x", "cos(id * 3.1) as y")
     with pytest.raises(RuntimeError, match="still move"):
